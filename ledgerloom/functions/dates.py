@@ -135,10 +135,10 @@ def text_date(col: Column | str) -> Column:
     """
     t = F.trim(_c(col))
     yy = F.substring(t, 7, 2)
-    century = F.when(yy.cast("int") < 50, F.lit("20")).otherwise(F.lit("19"))
+    century = F.when(yy.try_cast("int") < 50, F.lit("20")).otherwise(F.lit("19"))
     full = F.concat(F.substring(t, 1, 6), century, yy)
     ok = t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$")
-    return F.when(ok, F.try_to_date(full, F.lit("MM/dd/yyyy")))
+    return F.when(ok, F.try_to_date(full, "MM/dd/yyyy"))
 
 
 def text_date_status(col: Column | str) -> Column:
