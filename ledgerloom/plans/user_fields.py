@@ -6,13 +6,15 @@ Campaign codes carry a four-character prefix and an expiration text in
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ledgerloom.functions.dates import text_date, text_date_status
 from ledgerloom.operators.events import version_changes
-from ledgerloom.sources.sinks import target_path
+from ledgerloom.sources.sinks import path_exists, target_path
 from ledgerloom.sources.tables import Tables
 
 CAMPAIGN_FIELD = "CMPN"
@@ -108,18 +110,13 @@ def merge_user_fields_history(spark: SparkSession, base_dir: str, target: str |
     path = target_path(spark, "user_fields_history", target)
     cols = ["account", "field_code", "field_value", "expiration_text", "begin_date"]
     new = Tables(spark, base_dir).user_fields.select(*cols)
-    if _has_table(spark, path):
+    if path_exists(spark, os.path.join(path, "_SUCCESS")):
         new = new.unionByName(spark.read.parquet(path).select(*cols))
     result = clean_history(new).checkpoint()
     result.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*cols[:4], "begin_date", "valid_to", "is_current")
 
 
-def _has_table(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
 
 _TEXT_DATE_SQL = """case when regexp_full_match(trim(expiration_text), '[0-9]{2}/[0-9]{2}/[0-9]{2}') then
   try_strptime(substr(trim(expiration_text), 1, 6) ||
