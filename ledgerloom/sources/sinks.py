@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_root(spark: SparkSession) -> str:
@@ -46,3 +47,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
+                      partition_col: str) -> None:
+    """Replace the rows of ``updates`` (unique per ``keys``) in the table at
+    ``path``, rewriting only the partitions they touch.  Keys compare
+    null-safely.  The merged partitions are checkpointed before they replace
+    the stored ones, so the write never reads the files it deletes."""
+    merged = updates
+    if path_exists(spark, path):
+        stored = spark.read.schema(updates.schema).parquet(path)
+        touched = updates.select(partition_col).distinct()
+        stored = stored.join(touched, partition_col, "left_semi")
+        upd = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
+        cond = None
+        for k in keys:
+            c = stored[k].eqNullSafe(upd[f"_u_{k}"])
+            cond = c if cond is None else cond & c
+        merged = updates.unionByName(stored.join(upd, cond, "left_anti"))
+    merged = merged.repartition(partition_col).checkpoint()
+    overwrite_partitions(merged, path, [partition_col])
