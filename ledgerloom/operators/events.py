@@ -161,3 +161,20 @@ def slot_pivot(df: DataFrame, key: str, slot: Column, value: str, slots: Sequenc
     (conditional aggregation, the pivot of a fixed slot list)."""
     aggs = [F.max(F.when(slot == s, F.col(value))).alias(f"{prefix}{i + 1}") for i, s in enumerate(slots)]
     return df.groupBy(key).agg(*aggs)
+
+
+def next_on_or_after(left: DataFrame, right: DataFrame, keys: Sequence[str], left_date: str, right_date: str,
+                     out: str) -> DataFrame:
+    """For each ``left`` row, the earliest ``right_date`` of the same keys on
+    or after ``left_date`` (null if none); one stacked window, no pairing."""
+    lcols = left.columns
+    l = left.select(*lcols, F.col(left_date).alias("_d"), F.lit(0).alias("_kind"),
+                    F.lit(None).cast(right.schema[right_date].dataType).alias("_rv"))
+    r = right.select(*keys, F.col(right_date).alias("_d"), F.lit(1).alias("_kind"), F.col(right_date).alias("_rv"))
+    for c in lcols:
+        if c not in keys:
+            r = r.withColumn(c, F.lit(None).cast(left.schema[c].dataType))
+    both = l.unionByName(r.select(*l.columns))
+    w = Window.partitionBy(*keys).orderBy("_d", "_kind").rowsBetween(0, Window.unboundedFollowing)
+    both = both.withColumn(out, F.first("_rv", ignorenulls=True).over(w))
+    return both.where(F.col("_kind") == 0).select(*lcols, out)
