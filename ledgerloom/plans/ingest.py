@@ -79,7 +79,7 @@ def ingest_call_batch(spark: SparkSession, batch: DataFrame, target: str) -> Non
 def ingest_call_log(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Curate the call log: declared schema, validation with quarantine,
     exact repeats collapsed, partitioned by call date."""
-    path = target_path(spark, "call_log_curated", target)
+    path = target_path(spark, "call_log_curated", target, source=base_dir)
     ingest_call_batch(spark, Tables(spark, base_dir).call_log, path)
     cols = SCHEMAS["call_log"].fieldNames() + ["is_unmatched"]
     return spark.read.parquet(path).select(*cols)
@@ -108,7 +108,7 @@ def ingest_transaction_batch(spark: SparkSession, batch: DataFrame, target: str)
 
 def ingest_loan_transactions(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Curate posted payment activity into report-month partitions."""
-    path = target_path(spark, "loan_transactions_curated", target)
+    path = target_path(spark, "loan_transactions_curated", target, source=base_dir)
     ingest_transaction_batch(spark, Tables(spark, base_dir).loan_transactions, path)
     cols = SCHEMAS["loan_transactions"].fieldNames() + ["report_month", "is_reversal"]
     return spark.read.parquet(path).select(*cols)
@@ -135,7 +135,7 @@ def load_month_panel(spark: SparkSession, base_dir: str, target: str | None = No
     ``reload``, so a stopped load resumes at the first unloaded month.
     Months are committed in groups of ``months_per_job`` in date order.
     """
-    path = target_path(spark, "loan_month_panel", target)
+    path = target_path(spark, "loan_month_panel", target, source=base_dir)
     log_path = path + "_log"
     raw = Tables(spark, base_dir).loan_month
     month_end = F.col("run_date") == F.last_day("run_date")

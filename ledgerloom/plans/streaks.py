@@ -96,7 +96,7 @@ def publish_roll_rate_report(spark: SparkSession, base_dir: str, target: str | N
     """Write the roll-rate report partitioned by run_date (a re-run for the
     same report month replaces those partitions) and return the stored rows
     of this run's report months."""
-    path = target_path(spark, "roll_rate_report", target)
+    path = target_path(spark, "roll_rate_report", target, source=base_dir)
     report = roll_rate_report(spark, base_dir, report_month=report_month, **params)
     overwrite_partitions(report, path, ["run_date"])
     months = params.get("months", 8)

@@ -107,7 +107,7 @@ def merge_user_fields_history(spark: SparkSession, base_dir: str, target: str |
     new versions are cleaned together, so re-running the same feed leaves
     the table unchanged; the result is checkpointed before it replaces the
     table."""
-    path = target_path(spark, "user_fields_history", target)
+    path = target_path(spark, "user_fields_history", target, source=base_dir)
     cols = ["account", "field_code", "field_value", "expiration_text", "begin_date"]
     new = Tables(spark, base_dir).user_fields.select(*cols)
     if path_exists(spark, os.path.join(path, "_SUCCESS")):

@@ -8,24 +8,37 @@ restarted or re-run job replaces exactly the partitions it produced.
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def table_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs: ``<spark.checkpoint.dir>/tables``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext.getCheckpointDir()
-        root = jdir if jdir else None
+    """Shared folder for job outputs: ``<spark.checkpoint.dir>/tables``.
+
+    On a cluster the setting must name a shared, durable folder.  Only a
+    session with a local master and no setting gets a scratch folder of its
+    own (made here, once per session), so a local run works out of the box.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) or pass an explicit target path")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder or pass an explicit target path")
+        root = tempfile.mkdtemp(prefix="ledgerloom-local-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return os.path.join(root, "tables")
 
 
-def target_path(spark: SparkSession, name: str, target: str | None = None) -> str:
-    return target if target else os.path.join(table_root(spark), name)
+def target_path(spark: SparkSession, name: str, target: str | None = None, source: str | None = None) -> str:
+    """``target`` if given, else table ``name`` under the shared table root;
+    with a ``source`` folder the table is kept per source folder, so loads
+    from different feeds never merge into one another's table."""
+    if target:
+        return target
+    path = os.path.join(table_root(spark), name)
+    return os.path.join(path, os.path.basename(source.rstrip("/"))) if source else path
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
