@@ -105,8 +105,7 @@ def cure_propensity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     pair."""
     t = Tables(spark, base_dir)
     feats = cure_features(t).cache()
-    latest = F.broadcast(feats.agg(F.max("run_date").alias("_last")))
-    f = feats.crossJoin(latest)
+    f = feats.withColumn("_last", feats.agg(F.max("run_date")).scalar())
     train = _delinquent_open(f).where(F.col("next_present") & (F.col("run_date") <= add_month_ends("_last", -1)))
     model = _gbt(CURE_FEATURES).fit(train)
     score_rows = _delinquent_open(f.where(F.col("run_date") == F.col("_last")))
@@ -169,8 +168,7 @@ def promise_features(t: Tables) -> DataFrame:
 def _promise_split(feats: DataFrame, holdout_days: int):
     """Train on calls before the last ``holdout_days`` days of known
     outcomes; test on the rest (calls whose 7-day window is complete)."""
-    bounds = feats.agg(F.max("call_date").alias("_last"))
-    f = feats.crossJoin(F.broadcast(bounds))
+    f = feats.withColumn("_last", feats.agg(F.max("call_date")).scalar())
     known = f.where(F.col("call_date") <= F.date_sub("_last", 7))
     cut = F.date_sub("_last", 7 + holdout_days)
     return known.where(F.col("call_date") <= cut), known.where(F.col("call_date") > cut)

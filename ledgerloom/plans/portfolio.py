@@ -112,8 +112,8 @@ def roll_forward_projection(spark: SparkSession, base_dir: str, steps: int = 12,
     start = latest.groupBy(F.array_position(F.array(*[F.lit(s) for s in _PROJ_STATES]),
                                             F.col("state")).cast("int").alias("k")).agg(
         F.count(F.lit(1)).cast("double").alias("n"))
-    vec = start.agg(F.collect_list(F.struct("k", "n")).alias("start"))
-    one = matrix.crossJoin(vec)
+    vec = start.agg(F.collect_list(F.struct("k", "n"))).scalar()
+    one = matrix.select("cells", vec.alias("start"))
     n = len(_PROJ_STATES)
     one = one.selectExpr(
         f"transform(sequence(0, {n - 1}), j -> transform(sequence(0, {n - 1}), i -> "
