@@ -43,7 +43,7 @@ def merge_partitions(spark: SparkSession, good: DataFrame, path: str, partition_
     if path_exists(spark, path):
         stored = spark.read.schema(good.schema).parquet(path)
         touched = good.select(partition_col).distinct()
-        merged = merged.unionByName(stored.join(F.broadcast(touched), partition_col, "left_semi"))
+        merged = merged.unionByName(stored.join(touched, partition_col, "left_semi"))
     merged = merged.distinct().repartition(partition_col).checkpoint()
     overwrite_partitions(merged, path, [partition_col])
 

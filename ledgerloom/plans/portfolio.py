@@ -265,7 +265,7 @@ def charge_off_entry_rows(t: Tables) -> DataFrame:
     p = distinct_panel(t.loan_month.select("account", "run_date", "investor_code", "close_code",
                                            "principal_balance", "lien_position", "serv_begin_date"))
     co = charge_off_codes(t.deal_names).withColumn("_co", F.lit(True))
-    p = p.join(F.broadcast(co), "investor_code", "left")
+    p = p.join(co, "investor_code", "left")
     in_pop = F.coalesce(F.col("_co"), F.lit(False)) & F.col("close_code").isin(*ACTIVE_CODES)
     return population_entry(p, "account", "run_date", in_pop).drop("_co")
 

@@ -33,7 +33,7 @@ BAD_CODES_SINCE = dt.date(2021, 1, 31)
 def _charged_off_panel(t: Tables, *cols: str) -> DataFrame:
     p = distinct_panel(t.loan_month.select("account", "run_date", "investor_code", "close_code", *cols))
     co = charge_off_codes(t.deal_names).withColumn("_co", F.lit(True))
-    p = p.join(F.broadcast(co), "investor_code", "left")
+    p = p.join(co, "investor_code", "left")
     return p.withColumn("_in", F.coalesce(F.col("_co"), F.lit(False)) & F.col("close_code").isin(*ACTIVE_CODES)) \
         .drop("_co")
 
