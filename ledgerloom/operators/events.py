@@ -107,21 +107,53 @@ def repeat_event_bucket(events: DataFrame, history: DataFrame, keys: Sequence[st
     earlier history event (1 or more days before) of the same keys and a
     different id; 0 when none is within the largest edge.
 
-    Only the nearest earlier qualifying day matters, so each event needs the
-    latest history day before it with a different id.  History is reduced
-    to (keys, day, up to two ids) and the range condition runs as an
-    equi-join on keys plus a bounded day filter; the largest edge bounds the
-    pairs.  Returns events with ``repeat_bucket``.
+    Only the nearest earlier qualifying day matters.  History is reduced to
+    one row per (keys, day) with its smallest and largest id; a day with two
+    or more ids qualifies for every event, a single-id day for every event
+    but its own.  Each single-id day also carries the latest earlier
+    single-id day with another id, so when the nearest single-id day is the
+    event's own the one before it is at hand.  Events and history days are
+    then stacked into one day-ordered stream per key and each event reads
+    the latest earlier values carried forward: linear in the rows, with no
+    pairing of events and history.  Returns events with ``repeat_bucket``.
     """
+    keys = list(keys)
     max_edge = max(edges)
-    h = history.groupBy(*keys, F.col(day).alias("_hday")).agg(
-        F.min(event_id).alias("_id_lo"), F.max(event_id).alias("_id_hi"))
-    e = events.select(*keys, day, event_id).distinct()
-    j = e.join(h, on=list(keys), how="inner")
-    gap = F.datediff(F.col(day), F.col("_hday"))
-    other = (F.col("_id_lo") != F.col(event_id)) | (F.col("_id_hi") != F.col(event_id))
-    j = j.where((gap >= 1) & (gap <= max_edge) & other)
-    nearest = j.groupBy(*keys, day, event_id).agg(F.min(gap).alias("_gap"))
+    known = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        known = c if known is None else known & c
+    h = history.where(known).groupBy(*keys, F.col(day).alias("_d")).agg(
+        F.min(event_id).alias("_lo"), F.max(event_id).alias("_hi"))
+    single = h.where(F.col("_lo") == F.col("_hi"))
+    w = Window.partitionBy(*keys).orderBy("_d")
+    run_start = ~F.col("_lo").eqNullSafe(F.lag("_lo").over(w))
+    single = single.withColumn("_pd", F.when(run_start, F.lag("_d").over(w)))
+    single = single.withColumn("_prev_other", F.last("_pd", ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, 0)))
+    multi = h.where(F.col("_lo") != F.col("_hi"))
+    id_type = events.schema[event_id].dataType
+    day_type = h.schema["_d"].dataType
+    single_type = "struct<d:{0},id:{1},prev:{0}>".format(day_type.simpleString(), id_type.simpleString())
+    hist_rows = (single.select(*keys, "_d", F.lit(1).alias("_kind"), F.lit(None).cast(id_type).alias("_eid"),
+                               F.lit(None).cast(day_type).alias("_multi"),
+                               F.struct(F.col("_d").alias("d"), F.col("_lo").alias("id"),
+                                        F.col("_prev_other").alias("prev")).alias("_single"))
+                 .unionByName(multi.select(*keys, "_d", F.lit(1).alias("_kind"),
+                                           F.lit(None).cast(id_type).alias("_eid"), F.col("_d").alias("_multi"),
+                                           F.lit(None).cast(single_type).alias("_single"))))
+    e = events.select(*keys, F.col(day).alias("_d"), F.col(event_id).alias("_eid")).distinct()
+    ev_rows = e.select(*keys, "_d", F.lit(0).alias("_kind"), "_eid", F.lit(None).cast(day_type).alias("_multi"),
+                       F.lit(None).cast(single_type).alias("_single"))
+    # Events sort before history rows of their own day: only earlier days count.
+    ws = Window.partitionBy(*keys).orderBy("_d", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    both = ev_rows.unionByName(hist_rows)
+    both = both.withColumn("_m", F.last("_multi", ignorenulls=True).over(ws)) \
+        .withColumn("_s", F.last("_single", ignorenulls=True).over(ws))
+    s_day = F.when(F.col("_s.id") != F.col("_eid"), F.col("_s.d")).otherwise(F.col("_s.prev"))
+    nearest = both.where(F.col("_kind") == 0).select(
+        *keys, F.col("_d").alias(day), F.col("_eid").alias(event_id),
+        F.datediff(F.col("_d"), F.greatest(F.col("_m"), s_day)).alias("_gap"))
     bucket = None
     for edge in sorted(edges):
         bucket = F.when(F.col("_gap") <= edge, F.lit(edge)) if bucket is None else bucket.when(
