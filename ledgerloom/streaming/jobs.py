@@ -19,6 +19,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.events import next_on_or_after
 from ledgerloom.plans.common import REVERSAL_CODES, payment_amount
 from ledgerloom.plans.complaints import bucket_rows
 from ledgerloom.plans.ingest import merge_partitions
@@ -53,7 +54,13 @@ def run_upserts(df: DataFrame, target: str, checkpoint: str, keys: Sequence[str]
     spark = df.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(spark, batch, target, list(keys), partition_col)
+        # The merge reads the batch more than once; keep it so the stateful
+        # part of the plan runs once per micro-batch.
+        batch.persist()
+        try:
+            upsert_partitions(spark, batch, target, list(keys), partition_col)
+        finally:
+            batch.unpersist()
 
     q = (df.writeStream.outputMode(output_mode).foreachBatch(upsert).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -144,12 +151,15 @@ def run_repeat_complaints(spark: SparkSession, source_dir: str, target: str, buc
     out, ck = _paths(target)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct().withColumn("_bucket", _account_bucket(buckets))
-        merge_partitions(spark, new, hist_path, "_bucket")
-        touched = new.select("account").distinct()
-        hist = spark.read.parquet(hist_path).join(touched, "account", "left_semi")
-        res = bucket_rows(hist.drop("_bucket")).withColumn("_bucket", _account_bucket(buckets))
-        upsert_partitions(spark, res, out, ["form_id", "received_ts", "account"], "_bucket")
+        new = batch.distinct().withColumn("_bucket", _account_bucket(buckets)).persist()
+        try:
+            merge_partitions(spark, new, hist_path, "_bucket")
+            touched = new.select("account").distinct()
+            hist = spark.read.parquet(hist_path).join(touched, "account", "left_semi")
+            res = bucket_rows(hist.drop("_bucket")).withColumn("_bucket", _account_bucket(buckets))
+            upsert_partitions(spark, res, out, ["form_id", "received_ts", "account"], "_bucket")
+        finally:
+            new.unpersist()
 
     q = (read_arrivals(spark, source_dir, "complaints").writeStream.foreachBatch(step)
          .option("checkpointLocation", ck).trigger(availableNow=True).start())
@@ -170,12 +180,13 @@ def _append_stream(spark: SparkSession, stream: DataFrame, path: str, checkpoint
 
 def broken_promises(promises: DataFrame, payments: DataFrame, days: int = 7) -> DataFrame:
     """Promises with no qualifying payment posted from the call date to
-    ``days`` days after it (equi-join on account, bounded date filter)."""
-    p = payments.select("account", "report_date")
-    kept = promises.join(p, "account", "inner").where(
-        F.col("report_date").between(F.col("call_date"), F.date_add("call_date", days))) \
-        .select("account", "call_start").distinct()
-    return promises.join(kept, ["account", "call_start"], "left_anti")
+    ``days`` days after it.  Each promise reads the account's earliest
+    payment on or after its call date from one date-ordered stream per
+    account, so promises and payments are never paired."""
+    p = payments.select("account", "report_date").distinct()
+    nxt = next_on_or_after(promises, p, ["account"], "call_date", "report_date", "_next_payment")
+    broken = F.col("_next_payment").isNull() | (F.col("_next_payment") > F.date_add("call_date", days))
+    return nxt.where(broken).drop("_next_payment")
 
 
 def run_promise_followup(spark: SparkSession, calls_dir: str, payments_dir: str, target: str,
