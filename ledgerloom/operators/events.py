@@ -33,15 +33,43 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumn("_lpk", fn.over(w)).where(F.col("_lpk") == 1).drop("_lpk")
 
 
+def _carry_across_chunks(both: DataFrame, keys: Sequence[str], right_rows: Column, local: str,
+                         forward: bool) -> DataFrame:
+    """Finish a carry computed inside (keys, ``_chunk``) windows: rows whose
+    chunk had nothing to carry take the value at the end of the nearest
+    earlier chunk (``forward``) or at the start of the nearest later one.
+    The chunk table has one row per key and chunk, so a key with very many
+    rows is spread over many tasks by chunk instead of sorting in one."""
+    pick = F.max if forward else F.min
+    edges = both.groupBy(*keys, "_chunk").agg(
+        pick(F.when(right_rows & F.col("_rv").isNotNull(), F.struct("_ts", "_rv")))["_rv"].alias("_edge"))
+    frame = (Window.unboundedPreceding, -1) if forward else (1, Window.unboundedFollowing)
+    w = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(*frame)
+    agg = F.last("_edge", ignorenulls=True) if forward else F.first("_edge", ignorenulls=True)
+    cols = [*keys, "_chunk"]
+    carry = edges.select(*[F.col(c).alias(f"_c_{c}") for c in cols], agg.over(w).alias("_carry"))
+    cond = None
+    for c in cols:
+        e = both[c].eqNullSafe(carry[f"_c_{c}"])
+        cond = e if cond is None else cond & e
+    j = both.join(carry, cond, "left")
+    return j.withColumn(local, F.coalesce(F.col(local), F.col("_carry"))) \
+        .drop("_carry", *[f"_c_{c}" for c in cols])
+
+
 def as_of_last(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str, right_ts: str,
-               right_value: str, out: str, right_first_on_tie: bool = True) -> DataFrame:
+               right_value: str, out: str, right_first_on_tie: bool = True, chunk: str | None = "day") -> DataFrame:
     """For each ``left`` row, the ``right_value`` of the latest ``right`` row
     of the same keys with ``right_ts`` <= ``left_ts`` (< when
     ``right_first_on_tie`` is False).
 
     Both inputs are stacked into one stream per key and the last right value
-    is carried forward; rows never multiply.  ``right`` should be reduced to
-    one row per (keys, right_ts) beforehand when only the latest value matters.
+    is carried forward; rows never multiply.  With ``chunk`` (a date_trunc
+    unit) the stream is cut per key into time chunks, the carry runs inside
+    each chunk, and values cross chunk borders through a one-row-per-chunk
+    table, so one very busy key does not sort in a single task.  ``right``
+    should be reduced to one row per (keys, right_ts) beforehand when only
+    the latest value matters.
     """
     lcols = left.columns
     tie_r, tie_l = (0, 1) if right_first_on_tie else (1, 0)
@@ -53,9 +81,15 @@ def as_of_last(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts:
                      F.col(right_value).alias("_rv"))
     r = r.select(*l.columns)
     both = l.unionByName(r)
-    w = Window.partitionBy(*keys).orderBy("_ts", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    both = both.withColumn(out, F.last("_rv", ignorenulls=True).over(w))
-    return both.where(F.col("_kind") == tie_l).select(*lcols, out)
+    if chunk is None:
+        w = Window.partitionBy(*keys).orderBy("_ts", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+        both = both.withColumn(out, F.last("_rv", ignorenulls=True).over(w))
+        return both.where(F.col("_kind") == tie_l).select(*lcols, out)
+    both = both.withColumn("_chunk", F.date_trunc(chunk, F.col("_ts")))
+    w = Window.partitionBy(*keys, "_chunk").orderBy("_ts", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    both = both.withColumn("_local", F.last("_rv", ignorenulls=True).over(w))
+    both = _carry_across_chunks(both, keys, F.col("_kind") == tie_r, "_local", forward=True)
+    return both.where(F.col("_kind") == tie_l).select(*lcols, F.col("_local").alias(out))
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Column | str, name: str) -> DataFrame:
@@ -196,9 +230,11 @@ def slot_pivot(df: DataFrame, key: str, slot: Column, value: str, slots: Sequenc
 
 
 def next_on_or_after(left: DataFrame, right: DataFrame, keys: Sequence[str], left_date: str, right_date: str,
-                     out: str) -> DataFrame:
+                     out: str, chunk: str | None = "month") -> DataFrame:
     """For each ``left`` row, the earliest ``right_date`` of the same keys on
-    or after ``left_date`` (null if none); one stacked window, no pairing."""
+    or after ``left_date`` (null if none); one stacked stream per key, no
+    pairing.  With ``chunk`` (a date_trunc unit) the stream is cut per key
+    into time chunks as in ``as_of_last``."""
     lcols = left.columns
     l = left.select(*lcols, F.col(left_date).alias("_d"), F.lit(0).alias("_kind"),
                     F.lit(None).cast(right.schema[right_date].dataType).alias("_rv"))
@@ -207,6 +243,12 @@ def next_on_or_after(left: DataFrame, right: DataFrame, keys: Sequence[str], lef
         if c not in keys:
             r = r.withColumn(c, F.lit(None).cast(left.schema[c].dataType))
     both = l.unionByName(r.select(*l.columns))
-    w = Window.partitionBy(*keys).orderBy("_d", "_kind").rowsBetween(0, Window.unboundedFollowing)
-    both = both.withColumn(out, F.first("_rv", ignorenulls=True).over(w))
-    return both.where(F.col("_kind") == 0).select(*lcols, out)
+    if chunk is None:
+        w = Window.partitionBy(*keys).orderBy("_d", "_kind").rowsBetween(0, Window.unboundedFollowing)
+        both = both.withColumn(out, F.first("_rv", ignorenulls=True).over(w))
+        return both.where(F.col("_kind") == 0).select(*lcols, out)
+    both = both.withColumn("_ts", F.col("_d")).withColumn("_chunk", F.date_trunc(chunk, F.col("_d")))
+    w = Window.partitionBy(*keys, "_chunk").orderBy("_d", "_kind").rowsBetween(0, Window.unboundedFollowing)
+    both = both.withColumn("_local", F.first("_rv", ignorenulls=True).over(w))
+    both = _carry_across_chunks(both, keys, F.col("_kind") == 1, "_local", forward=False)
+    return both.where(F.col("_kind") == 0).select(*lcols, F.col("_local").alias(out))
