@@ -138,8 +138,18 @@ def promise_features(t: Tables) -> DataFrame:
     daily = t.loan_daily.select("account", F.col("run_date").alias("_prior"), "mba_payments_due",
                                 "uncoll_late_fee", "principal_balance")
     calls = calls.join(daily, ["account", "_prior"], "left")
-    w = Window.partitionBy("account", F.last_day("call_date")).orderBy("call_start")
-    calls = calls.withColumn("calls_before", F.row_number().over(w) - 1)
+    # Calls earlier in the account's month: the call's place within its day
+    # plus the calls of earlier days (a one-row-per-day table), so a busy
+    # account is split by day instead of sorted whole in one task.
+    w_day = Window.partitionBy("account", "call_date").orderBy("call_start")
+    calls = calls.withColumn("_in_day", F.row_number().over(w_day) - 1)
+    per_day = calls.groupBy("account", "call_date").agg(F.count(F.lit(1)).alias("_n"))
+    w_month = Window.partitionBy("account", F.last_day("call_date")).orderBy("call_date") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.select("account", "call_date", F.coalesce(F.sum("_n").over(w_month), F.lit(0)).alias("_earlier"))
+    calls = calls.join(per_day, ["account", "call_date"], "left")
+    calls = calls.withColumn("calls_before", (F.col("_in_day") + F.col("_earlier")).cast("int")) \
+        .drop("_in_day", "_earlier")
     pays = t.loan_transactions.where(~F.col("tran_code").isin(*REVERSAL_CODES) & (F.col("activity_total") > 0)) \
         .select("account", "report_date").distinct()
     calls = next_on_or_after(calls, pays, ["account"], "call_date", "report_date", "next_payment")
