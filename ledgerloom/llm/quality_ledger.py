@@ -119,4 +119,5 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that the prose policy keeps, with their own columns."""
     marked = ledger(docs.select(F.struct("*").alias("doc"), F.col("text").alias("text")))
-    return marked.where(passes(PROSE)).select("doc.*")
+    # Not a filter: Spark would move it below the ledger and repeat every measurement for each rule that reads it.
+    return marked.select(F.inline(F.when(passes(PROSE), F.array("doc"))))
