@@ -55,11 +55,14 @@ class Bounds:
         return shared.astype(float) * (100 + self.percent) >= self.percent * (sizes[:, None] + sizes[None, :])
 
     def keys(self, grams: np.ndarray) -> np.ndarray:
-        """One key for each group of columns that isn't empty in a row; two linked rows share a key or are equal.
+        """Keys of the fullest groups of columns of a row; two linked rows share a key or are equal.
 
         ``grams`` is sorted. The groups are ranges of hashes; their number
         depends on the class of sizes that the smaller row of a pair is in, so
         a row that can have a partner in the class below has keys for both.
+        Linked rows differ in at most d groups. One more than d of the fullest
+        groups (with all as full as the last) are enough: of the row that
+        stops at fuller groups, one agrees, and the other row has it too.
         """
         size, out = len(grams), []
         own = int(np.searchsorted(self.edges, size, side="right")) - 1
@@ -69,14 +72,18 @@ class Bounds:
             most = self.differing(int(self.edges[at + 1]) - 1)
             if not most:
                 continue
-            groups = most + 2 + most // 16
+            groups = 2 + most + most * 3 // 10
             group = ((grams >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
             starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
-            out.append(mixed(np.add.reduceat(grams, starts) + group[starts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(at)))
-            if len(starts) <= most:
+            keys = mixed(np.add.reduceat(grams, starts) + group[starts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(at))
+            d = min(most, self.differing(size))
+            if len(starts) > d:
+                full = np.diff(np.r_[starts, size])
+                out.append(keys[full >= np.partition(full, -d - 1)[-d - 1]])
+            else:
                 # The row fills too few groups to be sure of one. Two such rows share one of their first n-grams.
                 first = size - -(-self.percent * size // 100) + 1
-                out.append(mixed(grams[:first] + np.uint64(1)))
+                out += [keys, mixed(grams[:first] + np.uint64(1))]
         return np.concatenate(out) if out else grams[:0]
 
 

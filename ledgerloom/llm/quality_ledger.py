@@ -20,13 +20,13 @@ SYMBOLS = "[#*$%&|<>]"
 CAPITALS = "[A-Z]"
 
 #: Rules by bit, from bit 0. New rules go to the end: stored ledgers keep their meaning.
-RULES: dict[str, Column] = {
-    "few_words": F.col("n_words") < 50,
-    "repeated_phrases": 100 * F.col("n_repeat_words") > 50 * F.col("n_words"),
-    "symbols": 10 * F.col("n_symbols") > F.col("n_words"),
-    "word_length": (F.col("word_chars") < 3 * F.col("n_words")) | (F.col("word_chars") > 12 * F.col("n_words")),
-    "repeated_lines": 2 * F.col("n_dup_lines") > F.col("n_lines"),
-    "capitals": 100 * F.col("n_capitals") > 30 * F.col("word_chars"),
+RULES = {
+    "few_words": "n_words < 50",
+    "repeated_phrases": "100 * n_repeat_words > 50 * n_words",
+    "symbols": "10 * n_symbols > n_words",
+    "word_length": "word_chars < 3 * n_words or word_chars > 12 * n_words",
+    "repeated_lines": "2 * n_dup_lines > n_lines",
+    "capitals": "100 * n_capitals > 30 * word_chars",
 }
 
 
@@ -84,7 +84,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     """Measure every document and add ``failed``: the bits of the rules that it fails."""
-    bits = [F.when(rule, F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, rule in enumerate(RULES.values())]
+    bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, rule in enumerate(RULES.values())]
     return measure(docs, text).withColumn("failed", reduce(Column.bitwiseOR, bits))
 
 
