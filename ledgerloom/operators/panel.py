@@ -123,12 +123,11 @@ def month_offset_join(left: DataFrame, right: DataFrame, key: str, left_month: s
 
 def snapshot_at(df: DataFrame, date_col: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Rows of the latest snapshot of ``df`` (optionally the latest on or
-    before ``as_of``).  The max date is a one-row aggregate broadcast back,
-    so the plan stays lazy and distributed."""
+    before ``as_of``).  The date is a scalar subquery, so the filter reaches the
+    Parquet scan and only that snapshot's row groups are read."""
     if as_of is not None:
         df = df.where(F.col(date_col) <= lit_date(as_of))
-    latest = df.agg(F.max(date_col).alias("_snap"))
-    return df.join(F.broadcast(latest), F.col(date_col) == F.col("_snap"), "inner").drop("_snap")
+    return df.where(F.col(date_col) == df.agg(F.max(date_col)).scalar())
 
 
 def population_entry(panel: DataFrame, key: str, month: str, in_population: Column) -> DataFrame:

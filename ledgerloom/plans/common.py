@@ -55,6 +55,11 @@ def dq_bucket(due: str = "mba_payments_due") -> Column:
             .when(c == 2, F.lit("60")).otherwise(F.lit("90+")))
 
 
+def money(name: str, digits: int = 28) -> Column:
+    """An amount column in cents with a fixed number of digits; sums widen it otherwise."""
+    return F.col(name).cast(f"decimal({digits},2)").alias(name)
+
+
 def lien_label(col: str = "lien_position") -> Column:
     return F.when(F.col(col) == 1, F.lit("1st Liens")).when(F.col(col) >= 2, F.lit("2nd Liens"))
 

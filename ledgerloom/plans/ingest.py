@@ -48,8 +48,12 @@ def merge_partitions(spark: SparkSession, good: DataFrame, path: str, partition_
     overwrite_partitions(merged, path, [partition_col])
 
 
-def _write_quarantine(bad: DataFrame, path: str) -> None:
-    bad.write.mode("overwrite").parquet(path)
+def _write_quarantine(spark: SparkSession, bad: DataFrame, path: str) -> None:
+    """Add rejected rows to those of earlier batches; a batch that is loaded again adds nothing."""
+    new = bad.distinct()
+    if path_exists(spark, path):
+        new = new.subtract(spark.read.schema(new.schema).parquet(path))
+    new.write.mode("append").parquet(path)
 
 
 def call_log_rules() -> list[tuple[str, Column]]:
@@ -72,7 +76,7 @@ def ingest_call_batch(spark: SparkSession, batch: DataFrame, target: str) -> Non
     bad = checked.where(F.col("reject_reason").isNotNull())
     good = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
     good = good.withColumn("is_unmatched", F.col("account") == 0)
-    _write_quarantine(bad, target + "_quarantine")
+    _write_quarantine(spark, bad, target + "_quarantine")
     merge_partitions(spark, good, target, "call_date")
 
 
@@ -102,7 +106,7 @@ def ingest_transaction_batch(spark: SparkSession, batch: DataFrame, target: str)
     good = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
     good = (good.withColumn("report_month", F.last_day("report_date"))
             .withColumn("is_reversal", F.col("tran_code").isin(*REVERSAL_CODES)))
-    _write_quarantine(bad, target + "_quarantine")
+    _write_quarantine(spark, bad, target + "_quarantine")
     merge_partitions(spark, good, target, "report_month")
 
 
@@ -115,9 +119,10 @@ def ingest_loan_transactions(spark: SparkSession, base_dir: str, target: str | N
 
 
 def month_counts(panel_rows: DataFrame) -> DataFrame:
-    """Rows per month and whether the count fell below half of the previous
+    """Rows per month, a checksum of them, and whether the count fell below half of the previous
     month's (the month axis is small: one ordered partition)."""
-    c = panel_rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
+    content = F.sum(F.xxhash64(*panel_rows.columns).cast("decimal(38,0)")).cast("string")
+    c = panel_rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"), content.alias("content"))
     w = Window.orderBy("run_date")
     prev = F.lag("rows").over(w)
     return c.withColumn("prev_rows", prev).withColumn(
@@ -130,9 +135,10 @@ def load_month_panel(spark: SparkSession, base_dir: str, target: str | None = No
     month end, replacing only the months being loaded.
 
     Rows not dated at a month end are rejected to a side table.  A load log
-    (``target + '_log'``) records each loaded month, its row count and a
-    sharp-drop flag; months already in the log are skipped unless
-    ``reload``, so a stopped load resumes at the first unloaded month.
+    (``target + '_log'``) records each loaded month, its row count, a checksum
+    and a sharp-drop flag; months that the log has with the same content are
+    skipped unless ``reload``, so a stopped load resumes at the first
+    unloaded month and a changed month is loaded again.
     Months are committed in groups of ``months_per_job`` in date order.
     """
     path = target_path(spark, "loan_month_panel", target, source=base_dir)
@@ -144,11 +150,11 @@ def load_month_panel(spark: SparkSession, base_dir: str, target: str | None = No
     good = raw.where(month_end).distinct()
     counts = month_counts(good).checkpoint()
     # The list of month ends is metadata (one row per month), not data.
-    months = [r["run_date"] for r in counts.select("run_date").orderBy("run_date").collect()]
+    months = [(r["run_date"], r["content"]) for r in counts.select("run_date", "content").orderBy("run_date").collect()]
     done: set = set()
     if not reload and path_exists(spark, log_path):
-        done = {r["run_date"] for r in spark.read.parquet(log_path).select("run_date").collect()}
-    todo = [m for m in months if m not in done]
+        done = {(r["run_date"], r["content"]) for r in spark.read.parquet(log_path).select("run_date", "content").collect()}
+    todo = [m for m, content in months if (m, content) not in done]
     for i in range(0, len(todo), months_per_job):
         chunk = todo[i:i + months_per_job]
         part = good.where(F.col("run_date").isin(chunk))

@@ -205,7 +205,7 @@ def recovery_forecast(curve: DataFrame, horizon_months: int = 36, observed_until
     the pooled monthly recovery rate of that age (collections over entry
     balance, summed across cohorts that observed the age) times its entry
     balance.  The rate table has one row per age, the grid one row per
-    (cohort, age <= horizon)."""
+    (cohort, age up to the horizon, or to the last one observed if that is later)."""
     w = Window.partitionBy("cohort").orderBy("months_since")
     c = curve.withColumn("collected", F.col("cumulative_collected")
                          - F.coalesce(F.lag("cumulative_collected").over(w), F.lit(0)))
@@ -217,7 +217,7 @@ def recovery_forecast(curve: DataFrame, horizon_months: int = 36, observed_until
     cohorts = c.groupBy("cohort").agg(F.first("entries").alias("entries"),
                                       F.first("entry_balance").alias("entry_balance"),
                                       F.max("months_since").alias("_seen"))
-    grid = cohorts.withColumn("months_since", F.explode(F.sequence(F.lit(0), F.lit(horizon_months))))
+    grid = cohorts.withColumn("months_since", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(horizon_months), "_seen"))))
     g = grid.join(c.select("cohort", "months_since", "collected"), ["cohort", "months_since"], "left")
     g = g.join(F.broadcast(rates), "months_since", "left")
     forecast = F.col("months_since") > F.col("_seen")

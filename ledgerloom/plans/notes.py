@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import lit_date
 from ledgerloom.operators.events import stitch_fragments
 from ledgerloom.operators.panel import snapshot_at
-from ledgerloom.plans.common import OPEN_CODES, performing_deals
+from ledgerloom.plans.common import money, OPEN_CODES, performing_deals
 from ledgerloom.sources.tables import Tables
 
 NOTE_KEYS = ["account", "tran_date", "tran_time"]
@@ -60,11 +60,12 @@ def call_bucket(attempts: Column, contacts: Column, rpcs: Column, offered: Colum
 
 
 def payment_bucket(total_paid: Column, scheduled: Column) -> Column:
-    """Payments in a window against the scheduled monthly payment."""
-    return (F.when(total_paid < scheduled, F.lit("made partial Payment <1 payment"))
-            .when((total_paid >= scheduled) & (total_paid < F.round(scheduled * 2, 2)), F.lit("made 1+ payment"))
-            .when(total_paid >= F.round(scheduled * 2, 2), F.lit("made 2+ payment"))
-            .otherwise(F.lit("made no payment")))
+    """Payments in a window against the scheduled monthly payment. Only
+    accounts without a payment made none; a missing schedule asks for nothing."""
+    return (F.when(total_paid.isNull(), F.lit("made no payment"))
+            .when(total_paid < scheduled, F.lit("made partial Payment <1 payment"))
+            .when(total_paid < F.round(scheduled * 2, 2), F.lit("made 1+ payment"))
+            .otherwise(F.lit("made 2+ payment")))
 
 
 def contact_and_payment(t: Tables, accounts: DataFrame, start, end) -> DataFrame:
@@ -92,7 +93,7 @@ def contact_payment_buckets(spark: SparkSession, base_dir: str, start: dt.date =
     acc = t.loan_daily.where(F.col("run_date") == lit_date(end)).select("account", "pi_constant") \
         .dropDuplicates(["account"])
     j = contact_and_payment(t, acc, start, end)
-    return j.select("account", "attempts", "contacts", "rpcs", "offered", "call_bucket", "total_paid", "pi_constant",
+    return j.select("account", "attempts", "contacts", "rpcs", "offered", "call_bucket", money("total_paid"), "pi_constant",
                     "payment_bucket")
 
 
@@ -151,11 +152,10 @@ lab as (select a.account, c.attempts, c.contacts, c.rpcs, c.offered,
                when c.offered >= 0 and c.attempts = 0 then 'made no outbound dial_recieved inbound'
                else 'None' end as call_bucket,
           p.total_paid, a.pi_constant,
-          case when p.total_paid < round(a.pi_constant, 2) then 'made partial Payment <1 payment'
-               when p.total_paid >= round(a.pi_constant, 2) and p.total_paid < round(a.pi_constant * 2, 2)
-                 then 'made 1+ payment'
-               when p.total_paid >= round(a.pi_constant * 2, 2) then 'made 2+ payment'
-               else 'made no payment' end as payment_bucket
+          case when p.total_paid is null then 'made no payment'
+               when p.total_paid < round(a.pi_constant, 2) then 'made partial Payment <1 payment'
+               when p.total_paid < round(a.pi_constant * 2, 2) then 'made 1+ payment'
+               else 'made 2+ payment' end as payment_bucket
         from acc a left join calls c using (account) left join pays p using (account))
 """
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import add_month_ends, lit_date, month_index
 from ledgerloom.operators.events import late_month_shift, slot_pivot
-from ledgerloom.plans.common import FUNNEL_PAYMENT_CODES, RECOVERY_CODES, REVERSAL_CODES
+from ledgerloom.plans.common import money, FUNNEL_PAYMENT_CODES, RECOVERY_CODES, REVERSAL_CODES
 from ledgerloom.sources.tables import Tables
 
 
@@ -29,7 +29,8 @@ def event_month_rollup(events: DataFrame, key: str, date: str, codes: Sequence[s
 def monthly_activity_rollup(spark: SparkSession, base_dir: str, codes: Sequence[str] = RECOVERY_CODES) -> DataFrame:
     """Interest, principal, total and count of payment-code activity per
     account and month end."""
-    return event_month_rollup(Tables(spark, base_dir).loan_transactions, "account", "tran_date", codes)
+    out = event_month_rollup(Tables(spark, base_dir).loan_transactions, "account", "tran_date", codes)
+    return out.select("account", "month_end", money("interest"), money("principal"), money("total"), "txn_count")
 
 
 def late_month_payment_shift(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:

@@ -18,7 +18,7 @@ from ledgerloom.functions.dates import add_month_ends, lit_date, month_diff, mon
 from ledgerloom.operators.panel import (distinct_panel, lookback_count, month_offset_value, month_streak,
                                         next_month_row, nonincreasing_streak, snapshot_at)
 from ledgerloom.plans.common import OPEN_CODES, is_current, performing_deals
-from ledgerloom.sources.sinks import overwrite_partitions, read_back, target_path
+from ledgerloom.sources.sinks import read_back, target_path
 from ledgerloom.sources.tables import Tables
 
 
@@ -93,17 +93,12 @@ def roll_rate_report(spark: SparkSession, base_dir: str, report_month: dt.date =
 
 def publish_roll_rate_report(spark: SparkSession, base_dir: str, target: str | None = None,
                              report_month: dt.date = dt.date(2023, 12, 31), **params) -> DataFrame:
-    """Write the roll-rate report partitioned by run_date (a re-run for the
-    same report month replaces those partitions) and return the stored rows
-    of this run's report months."""
-    path = target_path(spark, "roll_rate_report", target, source=base_dir)
+    """Write the roll-rate report of ``report_month`` to a partition of its
+    own (a re-run replaces that report, and no other) and return its rows."""
+    path = target_path(spark, "roll_rate_report", target, source=base_dir) + f"/report_month={report_month}"
     report = roll_rate_report(spark, base_dir, report_month=report_month, **params)
-    overwrite_partitions(report, path, ["run_date"])
-    months = params.get("months", 8)
-    r = lit_date(report_month)
-    stored = read_back(spark, path).where(
-        (F.col("run_date") >= add_month_ends(r, -(months - 1))) & (F.col("run_date") <= r))
-    return stored.select(F.col("run_date").cast("date"), F.col("consecutive_current").cast("int"),
+    report.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return read_back(spark, path).select(F.col("run_date").cast("date"), F.col("consecutive_current").cast("int"),
                          "beg_count", "roll_count", "curr_month_roll_count")
 
 

@@ -7,6 +7,7 @@ restarted or re-run job replaces exactly the partitions it produced.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -33,12 +34,15 @@ def table_root(spark: SparkSession) -> str:
 
 def target_path(spark: SparkSession, name: str, target: str | None = None, source: str | None = None) -> str:
     """``target`` if given, else table ``name`` under the shared table root;
-    with a ``source`` folder the table is kept per source folder, so loads
+    with a ``source`` folder the table is kept per source path, so loads
     from different feeds never merge into one another's table."""
     if target:
         return target
     path = os.path.join(table_root(spark), name)
-    return os.path.join(path, os.path.basename(source.rstrip("/"))) if source else path
+    if not source:
+        return path
+    source = source.rstrip("/")
+    return os.path.join(path, f"{os.path.basename(source)}-{hashlib.sha256(source.encode()).hexdigest()[:12]}")
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:

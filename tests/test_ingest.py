@@ -2,6 +2,8 @@ import os
 import tempfile
 
 import pytest
+
+from ledgerloom.sources.sinks import target_path
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import ingest as I
@@ -57,3 +59,16 @@ def test_load_month_panel_resume_and_reload(spark, data_root, sf):
     assert_same(again, I.LOAD_MONTH_PANEL_SQL, base)
     log = spark.read.parquet(target + "_log")
     assert log.count() == months
+
+
+def test_quarantined_rows_survive_a_later_batch(spark, tmp_path):
+    path = str(tmp_path / "quarantine")
+    first, second = (spark.createDataFrame([(i, "why")], "id int, reject_reason string") for i in (1, 2))
+    for batch in (first, second, first):
+        I._write_quarantine(spark, batch, path)
+    assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == [1, 2]
+
+
+def test_tables_of_equally_named_folders_stay_apart(spark):
+    assert target_path(spark, "t", source="/a/feed") != target_path(spark, "t", source="/b/feed")
+    assert target_path(spark, "t", source="/a/feed/") == target_path(spark, "t", source="/a/feed")
