@@ -150,8 +150,8 @@ def first_connected(linked: np.ndarray) -> np.ndarray:
 def multiply(batches: Iterator[pa.RecordBatch], bounds: Bounds) -> Iterator[pa.RecordBatch]:
     """Multiply the blocks of a task, whose rows follow each other: block, side, set_id, copies, grams.
 
-    A block with two sides is a pair of parts, of which only the links between
-    the parts count: each part is also a block of its own. Gives a and b, a
+    Side 0 marks a part by itself. A block with sides -1 and 1 is a pair of
+    parts, of which only the links between the parts count. Gives a and b, a
     set and the first one of its block that links reach, and n_links, the
     documents linked with a in this block.
     """
@@ -221,7 +221,7 @@ def similar_documents(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFra
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     blocks = filled.select("*", other).select(
         F.xxhash64("block", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
-        (F.col("part") > F.col("other")).cast("int").alias("side"), "set_id", "copies", "grams")
+        F.signum(F.col("part") - F.col("other")).cast("int").alias("side"), "set_id", "copies", "grams")
     links = stored(blocks.repartition("block").sortWithinPartitions("block").mapInArrow(lambda x: multiply(x, Bounds(percent)), "a long, b long, n_links long"))
 
     joined = components(links.select("a", "b")).withColumnRenamed("node", "set_id")
