@@ -92,15 +92,15 @@ def trusted_cues(instances: DataFrame) -> DataFrame:
     frequent cue is one row.
     """
     edges = stored(instances.where("cue <> ''").groupBy("cue", "value").agg(F.max("kind").alias("kind")))
-    kinds = edges.where("kind is not null").select("cue", F.col("kind").alias("of")).distinct()
-    trust = edges.where("kind is not null").select("value", F.col("kind").alias("of"), F.lit(1.0).alias("trust")).distinct()
-    for _ in range(ROUNDS):
-        # Instances without a score in a kind count as 0.
-        n = edges.groupBy("cue").agg(F.count("*").alias("n"))
-        sums = edges.join(trust, "value").groupBy("cue", "of").agg(F.sum("trust").alias("sum"))
-        patterns = kinds.join(n, "cue").join(sums, ["cue", "of"]).select("cue", "of", (F.col("sum") / (F.col("n") + SMOOTHING)).alias("trust"))
+    cues = stored(edges.groupBy("cue").agg(F.count("*").alias("n"), F.collect_set("kind").alias("kinds")).select("cue", "n", F.explode("kinds").alias("of")))
+    sure = stored(edges.where("kind is not null").select("value", F.col("kind").alias("of"), F.lit(1.0).alias("trust")).distinct())
+    # Instances without a score in a kind count as 0.
+    score = lambda trust: cues.join(edges.join(trust, "value").groupBy("cue", "of").agg(F.sum("trust").alias("sum")), ["cue", "of"]).select(
+        "cue", "of", (F.col("sum") / (F.col("n") + SMOOTHING)).alias("trust"))
+    patterns = score(sure)
+    for _ in range(ROUNDS - 1):
         reached = edges.where("kind is null").join(patterns, "cue").groupBy("value", "of").agg(F.max("trust").alias("trust"))
-        trust = stored(edges.where("kind is not null").select("value", F.col("kind").alias("of"), F.lit(1.0).alias("trust")).distinct().union(reached))
+        patterns = score(stored(sure.union(reached)))
     return patterns.where(F.col("trust") >= TRUSTED).select(F.col("of").alias("kind"), "cue")
 
 
