@@ -58,16 +58,16 @@ def _carry_across_chunks(both: DataFrame, keys: Sequence[str], right_rows: Colum
 
 
 def as_of_last(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str, right_ts: str,
-               right_value: str, out: str, right_first_on_tie: bool = True, chunk: str | None = "day") -> DataFrame:
+               right_value: str, out: str, right_first_on_tie: bool = True, chunk: str | None = None) -> DataFrame:
     """For each ``left`` row, the ``right_value`` of the latest ``right`` row
     of the same keys with ``right_ts`` <= ``left_ts`` (< when
     ``right_first_on_tie`` is False).
 
     Both inputs are stacked into one stream per key and the last right value
-    is carried forward; rows never multiply.  With ``chunk`` (a date_trunc
-    unit) the stream is cut per key into time chunks, the carry runs inside
-    each chunk, and values cross chunk borders through a one-row-per-chunk
-    table, so one very busy key does not sort in a single task.  ``right``
+    is carried forward; rows never multiply.  Where one key can have more rows
+    than a task sorts, set ``chunk`` (a date_trunc unit): the stream is cut per
+    key into time chunks, the carry runs inside each chunk, and values cross
+    chunk borders through a one-row-per-chunk table.  ``right``
     should be reduced to one row per (keys, right_ts) beforehand when only
     the latest value matters.
     """
@@ -230,7 +230,7 @@ def slot_pivot(df: DataFrame, key: str, slot: Column, value: str, slots: Sequenc
 
 
 def next_on_or_after(left: DataFrame, right: DataFrame, keys: Sequence[str], left_date: str, right_date: str,
-                     out: str, chunk: str | None = "month") -> DataFrame:
+                     out: str, chunk: str | None = None) -> DataFrame:
     """For each ``left`` row, the earliest ``right_date`` of the same keys on
     or after ``left_date`` (null if none); one stacked stream per key, no
     pairing.  With ``chunk`` (a date_trunc unit) the stream is cut per key

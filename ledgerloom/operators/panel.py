@@ -135,10 +135,9 @@ def population_entry(panel: DataFrame, key: str, month: str, in_population: Colu
     previous calendar month end (a missing row counts as outside)."""
     mi = month_index(month)
     w = Window.partitionBy(key).orderBy(mi)
-    flagged = panel.withColumn("_in", F.coalesce(in_population, F.lit(False)))
-    prev_in = (F.lag(mi).over(w) == mi - 1) & F.lag(F.col("_in")).over(w)
-    out = flagged.withColumn("_prev_in", F.coalesce(prev_in, F.lit(False)))
-    return out.where(F.col("_in") & ~F.col("_prev_in")).drop("_in", "_prev_in")
+    # Only rows of the population decide, so the others never reach the window.
+    out = panel.where(in_population).withColumn("_prev_in", F.coalesce(F.lag(mi).over(w) == mi - 1, F.lit(False)))
+    return out.where(~F.col("_prev_in")).drop("_prev_in")
 
 
 def ever_coded_keys(df: DataFrame, key: str, code_col: str, codes: Sequence[int],

@@ -78,6 +78,7 @@ def align_month_end_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     d = t.loan_daily.select("account", F.col("run_date").alias("last_business_day"),
                             F.col("principal_balance").alias("daily_balance"), "uncontrollable_reason",
                             "high_risk_flag", "bad_phone_number")
+    d = d.join(F.broadcast(cal.select("last_business_day")), "last_business_day", "left_semi")
     j = lm.join(d, ["account", "last_business_day"], "inner")
     return j.select("account", "run_date", F.col("last_business_day").alias("business_date"), "principal_balance",
                     "daily_balance", _dialable().alias("dialable"))

@@ -44,7 +44,7 @@ def merge_partitions(spark: SparkSession, good: DataFrame, path: str, partition_
         stored = spark.read.schema(good.schema).parquet(path)
         touched = good.select(partition_col).distinct()
         merged = merged.unionByName(stored.join(touched, partition_col, "left_semi"))
-    merged = merged.distinct().repartition(partition_col).checkpoint()
+    merged = merged.distinct().hint("rebalance", F.col(partition_col)).checkpoint()
     overwrite_partitions(merged, path, [partition_col])
 
 
@@ -158,7 +158,7 @@ def load_month_panel(spark: SparkSession, base_dir: str, target: str | None = No
     for i in range(0, len(todo), months_per_job):
         chunk = todo[i:i + months_per_job]
         part = good.where(F.col("run_date").isin(chunk))
-        overwrite_partitions(part.repartition("run_date"), path, ["run_date"])
+        overwrite_partitions(part.hint("rebalance", F.col("run_date")), path, ["run_date"])
         overwrite_partitions(counts.where(F.col("run_date").isin(chunk)), log_path, ["run_date"])
     cols = SCHEMAS["loan_month"].fieldNames()
     return spark.read.schema(SCHEMAS["loan_month"]).parquet(path).select(*cols)

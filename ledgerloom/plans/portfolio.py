@@ -260,14 +260,17 @@ def charge_off_source(begin: str, at: str):
             .otherwise(F.lit("organic")))
 
 
+def charged_off_panel(t: Tables, *cols: str) -> DataFrame:
+    """The month-end rows of active charged-off loans, filtered before repeats are removed."""
+    p = t.loan_month.select("account", "run_date", "investor_code", "close_code", *cols)
+    p = p.where(F.col("close_code").isin(*ACTIVE_CODES)).join(charge_off_codes(t.deal_names), "investor_code", "left_semi")
+    return distinct_panel(p)
+
+
 def charge_off_entry_rows(t: Tables) -> DataFrame:
     """Rows where an account enters the charged-off population."""
-    p = distinct_panel(t.loan_month.select("account", "run_date", "investor_code", "close_code",
-                                           "principal_balance", "lien_position", "serv_begin_date"))
-    co = charge_off_codes(t.deal_names).withColumn("_co", F.lit(True))
-    p = p.join(co, "investor_code", "left")
-    in_pop = F.coalesce(F.col("_co"), F.lit(False)) & F.col("close_code").isin(*ACTIVE_CODES)
-    return population_entry(p, "account", "run_date", in_pop).drop("_co")
+    return population_entry(charged_off_panel(t, "principal_balance", "lien_position", "serv_begin_date"),
+                            "account", "run_date", F.lit(True))
 
 
 def charge_off_entries(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,9 +20,8 @@ from pyspark.sql import Window
 from ledgerloom.functions.dates import add_month_ends, lit_date, month_diff, month_index
 from ledgerloom.operators.events import latest_per_key
 from ledgerloom.operators.panel import distinct_panel, exclude_ever_coded, month_offset_value, month_streak
-from ledgerloom.plans.common import (ACTIVE_CODES, BAD_INVESTOR_CODES, RECOVERY_CODES, charge_off_codes,
-                                     loan_type, payment_amount)
-from ledgerloom.plans.portfolio import charge_off_entry_rows, charge_off_source
+from ledgerloom.plans.common import BAD_INVESTOR_CODES, RECOVERY_CODES, loan_type, payment_amount
+from ledgerloom.plans.portfolio import charge_off_entry_rows, charge_off_source, charged_off_panel
 from ledgerloom.sources.tables import Tables
 
 # Liquidation types that are bookkeeping entries rather than a sale or payoff.
@@ -30,22 +29,14 @@ NON_SALE_LIQUIDATIONS = ("Loss Correction", "Loss Corrections", "Charge Off")
 BAD_CODES_SINCE = dt.date(2021, 1, 31)
 
 
-def _charged_off_panel(t: Tables, *cols: str) -> DataFrame:
-    p = distinct_panel(t.loan_month.select("account", "run_date", "investor_code", "close_code", *cols))
-    co = charge_off_codes(t.deal_names).withColumn("_co", F.lit(True))
-    p = p.join(co, "investor_code", "left")
-    return p.withColumn("_in", F.coalesce(F.col("_co"), F.lit(False)) & F.col("close_code").isin(*ACTIVE_CODES)) \
-        .drop("_co")
-
-
 def charged_off_at(t: Tables, report_month, exclude_bad: bool) -> DataFrame:
     """Charged-off accounts at ``report_month`` with the start of their
     current unbroken charged-off run (``charge_off_date``) and months since."""
     r = lit_date(report_month)
-    p = _charged_off_panel(t, "principal_balance", "lien_position", "serv_begin_date")
+    p = charged_off_panel(t, "principal_balance", "lien_position", "serv_begin_date")
     p = p.where(F.col("run_date") <= r)
-    p = month_streak(p, "account", "run_date", F.col("_in"), None, "_run")
-    pop = p.where((F.col("run_date") == r) & F.col("_in"))
+    p = month_streak(p, "account", "run_date", F.lit(True), None, "_run")
+    pop = p.where(F.col("run_date") == r)
     if exclude_bad:
         pop = exclude_ever_coded(pop, t.loan_month, "account", "investor_code", BAD_INVESTOR_CODES, "run_date",
                                  BAD_CODES_SINCE)
@@ -112,17 +103,13 @@ def recovery_vintage_report(spark: SparkSession, base_dir: str, codes: Sequence[
     liquidation balance.  Each entry is a member that follows the account's
     later panel rows, so a re-entering account counts once per entry."""
     t = Tables(spark, base_dir)
-    p = _charged_off_panel(t, "principal_balance")
-    p = month_offset_value(p, "account", "run_date", "principal_balance", 1, "balance_prior")
-    mi = month_index("run_date")
-    w = Window.partitionBy("account").orderBy(mi)
-    prev_in = F.coalesce((F.lag(mi).over(w) == mi - 1) & F.lag("_in").over(w), F.lit(False))
-    p = p.withColumn("_entry", F.col("_in") & ~prev_in)
-    entries = p.where(F.col("_entry")).select("account", F.col("run_date").alias("cohort"),
+    entries = charge_off_entry_rows(t).select("account", F.col("run_date").alias("cohort"),
                                               F.col("principal_balance").alias("entry_balance"))
     entries = exclude_ever_coded(entries, t.loan_month, "account", "investor_code", BAD_INVESTOR_CODES, "run_date",
                                  BAD_CODES_SINCE)
-    rows = p.select("account", "run_date", "balance_prior")
+    p = t.loan_month.select("account", "run_date", "principal_balance").join(entries.select("account"), "account", "left_semi")
+    rows = month_offset_value(distinct_panel(p), "account", "run_date", "principal_balance", 1, "balance_prior") \
+        .select("account", "run_date", "balance_prior")
     members = entries.join(rows, "account", "inner").where(F.col("run_date") >= F.col("cohort"))
     members = members.withColumn("_mi", month_index("run_date"))
     i, pr = F.col("int_activity"), F.col("prin_activity")

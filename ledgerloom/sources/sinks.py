@@ -83,5 +83,5 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys:
             c = stored[k].eqNullSafe(upd[f"_u_{k}"])
             cond = c if cond is None else cond & c
         merged = updates.unionByName(stored.join(upd, cond, "left_anti"))
-    merged = merged.repartition(partition_col).checkpoint()
+    merged = merged.hint("rebalance", F.col(partition_col)).checkpoint()
     overwrite_partitions(merged, path, [partition_col])

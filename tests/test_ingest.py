@@ -72,3 +72,16 @@ def test_quarantined_rows_survive_a_later_batch(spark, tmp_path):
 def test_tables_of_equally_named_folders_stay_apart(spark):
     assert target_path(spark, "t", source="/a/feed") != target_path(spark, "t", source="/b/feed")
     assert target_path(spark, "t", source="/a/feed/") == target_path(spark, "t", source="/a/feed")
+
+
+def test_one_dominant_day_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(200_000).select(F.lit("2023-01-02").alias("day"), F.sha2(F.col("id").cast("string"), 256).alias("x"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        I.merge_partitions(spark, rows, f"{tmp_path}/t", "day")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    stored = spark.read.parquet(f"{tmp_path}/t")
+    assert stored.count() == 200_000
+    assert len(stored.inputFiles()) > 1
