@@ -3,15 +3,17 @@
 Two n-gram models with the same vocabulary, order and smoothing are counted:
 one of the target documents, one of all documents. A document's score is the
 difference of its losses per word; the lower it is, the more the document reads
-like the target. The shared vocabulary is the corpus's most frequent words and
-one entry for all others; pairs of entries share a fixed number of places. So a
-model's size doesn't grow with the corpus, while its counts cover all of it.
+like the target. Every word and every pair of neighbours has its own exact
+count, so the models grow with the corpus.
+
+No task holds a whole model. Documents are dealt into chunks of text and the
+models into as many parts. Each chunk sends its different words and pairs with
+their counts to the parts they belong to, and gets the sums over all chunks
+back in the same order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,64 +22,92 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.hashes import PLACE, mixed, slices, word_hashes
 from ledgerloom.llm.words import documents, with_ids
 
-WORDS, PAIRS = 1 << 15, 1 << 19  # entries of the vocabulary with the one for other words, and places for pairs
+CHUNK_BYTES = 1 << 24  # of text that is counted and scored at a time; needs about 20 times as much memory
 PAIR_SHARE = 0.5  # of a word's probability that its predecessor decides
-
-
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """The sorted hashes of the most frequent words of column text; each task hands on the counts of its own most frequent ones."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            for _, part in slices(batch.column(0)):
-                words, n = np.unique(word_hashes(part)[0], return_counts=True)
-                both, where = np.unique(np.r_[known, words], return_inverse=True)
-                known, counts = both, np.bincount(where, np.r_[counts, n]).astype(np.int64)
-                if len(known) > 64 * WORDS:
-                    known, counts = known[counts > 1], counts[counts > 1]
-        top = np.argsort(-counts, kind="stable")[: 4 * WORDS]
-        yield pa.RecordBatch.from_arrays([pa.array(known[top].view(np.int64)), pa.array(counts[top])], ["word", "n"])
-
-    sums = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return np.sort(sums.orderBy(F.desc("n"), "word").limit(WORDS - 1).select("word").toArrow()["word"].to_numpy().view(np.uint64))
-
-
-def places(words: np.ndarray, first: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's entry (0 for one that isn't frequent), and the place of its pair with the word before; ``first`` marks words that begin a text."""
-    at = np.minimum(np.searchsorted(vocabulary, words), max(0, len(vocabulary) - 1))
-    one = np.where(vocabulary[at] == words, at + 1, 0) if len(vocabulary) else np.zeros(len(words), np.int64)
-    before = np.where(first, WORDS, np.r_[one[:1], one[:-1]])
-    pairs = mixed(before.astype(np.uint64) * PLACE[0] + one.astype(np.uint64) * PLACE[1])
-    return one, (pairs % np.uint64(PAIRS)).astype(np.int64)
-
-
-def first_words(starts: np.ndarray) -> np.ndarray:
-    """Marks the words that begin a text, given where each text's words begin."""
-    first = np.zeros(int(starts[-1]), bool)
-    first[starts[:-1][starts[:-1] < starts[-1]]] = True
-    return first
-
-
-def count_models(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of word places and pair places, each with a row for the target and one for all; from text and is_target."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, WORDS + PAIRS), np.int64)
-        for batch in batches:
-            target = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            for at, part in slices(batch.column(0)):
-                words, starts = word_hashes(part)
-                one, two = places(words, first_words(starts), vocabulary)
-                chosen = np.repeat(target[at : at + len(part)], np.diff(starts))
-                for row, keep in enumerate((chosen, slice(None))):
-                    counts[row] += np.bincount(np.r_[one[keep], two[keep] + WORDS], minlength=WORDS + PAIRS)
-        used = np.flatnonzero(counts[1])
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])], ["place", "target", "every"])
-
-    sums = docs.select("text", "is_target").mapInArrow(count, "place long, target long, every long").groupBy("place").agg(F.sum("target").alias("target"), F.sum("every").alias("every")).toArrow()
-    counts = np.zeros((2, WORDS + PAIRS), np.int64)
-    for row, name in enumerate(("target", "every")):
-        counts[row, sums["place"].to_numpy()] = sums[name].to_numpy()
-    return counts[:, :WORDS], counts[:, WORDS:]
+MODELS = ("target", "every")
+
+
+def packed(values: np.ndarray) -> bytes:
+    """64-bit numbers with their bytes of equal weight side by side, which compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(8, -1).T).view(np.int64).ravel() for x in column.to_pylist()]
+
+
+def hashed_texts(rows: pa.Table) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each slice of column text: the keys of its words (even), those of their pairs with the word before (odd),
+    which words begin a text and so have no pair, and where each text's words begin."""
+    out = []
+    for column in rows["text"].chunks:
+        for _, part in slices(column):
+            words, starts = word_hashes(part)
+            first = np.zeros(len(words), bool)
+            first[starts[:-1][starts[:-1] < starts[-1]]] = True
+            pairs = mixed(np.r_[words[:1], words[:-1]] * PLACE[0] + words * PLACE[1]) | np.uint64(1)
+            words = words & ~np.uint64(1)
+            out.append((words, np.where(first, words, pairs), first, starts))
+    return out
+
+
+def different(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted different keys and their counts."""
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_counts=True)
+
+
+def count_chunk(rows: pa.Table, parts: int) -> pa.Table:
+    """The different keys of a chunk and their counts in both models, a row for each part of the models."""
+    texts = hashed_texts(rows)
+    keys, every = different([x for words, pairs, first, _ in texts for x in (words, pairs[~first])])
+    chosen, at = rows["is_target"].to_numpy().astype(bool), 0
+    inside = []
+    for words, pairs, first, starts in texts:
+        keep = np.repeat(chosen[at : at + len(starts) - 1], np.diff(starts))
+        inside += [words[keep], pairs[keep & ~first]]
+        at += len(starts) - 1
+    found, n = different(inside)
+    target = np.zeros(len(keys), np.int64)
+    target[np.searchsorted(keys, found)] = n
+    cuts = np.searchsorted(keys, np.array([(i << 64) // parts for i in range(1, parts)], np.uint64))
+    split = lambda values: pa.array([packed(x) for x in np.split(values, cuts)], pa.binary())
+    return pa.table({"chunk": pa.array([rows["chunk"][0].as_py()] * parts, pa.int64()), "part": pa.array(range(parts), pa.int64()),
+                     "keys": split(keys), "target": split(target), "every": split(every.astype(np.int64))})
+
+
+def add_chunks(rows: pa.Table) -> pa.Table:
+    """For each chunk the counts of its keys over all chunks, in one part of the models; with the part's different words and its words in both models."""
+    asked = [x.view(np.uint64) for x in unpacked(rows["keys"])]
+    keys, _ = different(asked)
+    places = [np.searchsorted(keys, x) for x in asked]
+    words = keys % np.uint64(2) == 0
+    out = {"chunk": rows["chunk"], "part": rows["part"], "vocabulary": pa.array([int(words.sum())] * len(rows), pa.int64())}
+    for name in MODELS:
+        sums = np.zeros(len(keys), np.int64)
+        for at, counts in zip(places, unpacked(rows[name]), strict=True):
+            sums[at] += counts
+        out |= {name: pa.array([packed(sums[at]) for at in places], pa.binary()), f"{name}_words": pa.array([int(sums[words].sum())] * len(rows), pa.int64())}
+    return pa.table(out)
+
+
+def score_chunk(rows: pa.Table, sums: pa.Table) -> pa.Table:
+    texts = hashed_texts(rows)
+    keys, _ = different([x for words, pairs, _, _ in texts for x in (words, pairs)])
+    sums = sums.sort_by("part")
+    counts = np.stack([np.concatenate(unpacked(sums[name])) for name in MODELS])
+    n_words = np.array([[sum(sums[f"{name}_words"].to_pylist())] for name in MODELS])
+    vocabulary = sum(sums["vocabulary"].to_pylist())
+    sizes, losses = [np.zeros(0, np.int64)], [np.zeros((2, 0))]
+    for words, pairs, first, starts in texts:
+        at = np.searchsorted(keys, words)
+        alone = (counts[:, at] + 1) / (n_words + vocabulary)
+        after = np.where(first, 0, counts[:, np.searchsorted(keys, pairs)] / np.maximum(1, counts[:, np.r_[at[:1], at[:-1]]]))
+        total = np.cumsum(np.c_[np.zeros(2), -np.log(PAIR_SHARE * after + (1 - PAIR_SHARE) * alone)], axis=1)
+        sizes.append(np.diff(starts))
+        losses.append((total[:, starts[1:]] - total[:, starts[:-1]]) / np.maximum(1, sizes[-1]))
+    n, (target, every) = np.concatenate(sizes), np.concatenate(losses, axis=1)
+    return pa.table({"doc_id": rows["doc_id"], "n_words": n} | {name: pa.array(x, mask=n == 0) for name, x in (
+        ("target_loss", target), ("background_loss", every), ("score", target - every))})
 
 
 def score_documents(docs: DataFrame, is_target: str = "is_target") -> DataFrame:
@@ -86,30 +116,14 @@ def score_documents(docs: DataFrame, is_target: str = "is_target") -> DataFrame:
     ``docs`` has doc_id, text and a boolean that marks the target (null: no).
     A text without words has null losses and score.
     """
-    rows = docs.select("doc_id", "text", F.coalesce(F.col(is_target), F.lit(False)).alias("is_target"))
-    vocabulary = frequent_words(rows)
-    words, pairs = count_models(rows, vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, words.astype(np.float32), pairs.astype(np.float32)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, words, pairs = shared.value
-        alone = (words + 1) / (words.sum(axis=1, keepdims=True) + WORDS)
-        for batch in batches:
-            sizes, losses = [np.zeros(0, np.int64)], [np.zeros((2, 0))]
-            for _, part in slices(batch.column(1)):
-                hashed, starts = word_hashes(part)
-                first = first_words(starts)
-                one, two = places(hashed, first, vocabulary)
-                before = np.r_[one[:1], one[:-1]]
-                after = np.where(first, 0, pairs[:, two] / np.maximum(1, np.maximum(words[:, before], pairs[:, two])))
-                total = np.cumsum(np.c_[np.zeros(2), -np.log(PAIR_SHARE * after + (1 - PAIR_SHARE) * alone[:, one])], axis=1, dtype=float)
-                sizes.append(np.diff(starts))
-                losses.append((total[:, starts[1:]] - total[:, starts[:-1]]) / np.maximum(1, sizes[-1]))
-            n, (target, every) = np.concatenate(sizes), np.concatenate(losses, axis=1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), *(pa.array(x, mask=n == 0) for x in (target, every, target - every))],
-                                             ["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    return rows.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, n_words long, target_loss double, background_loss double, score double")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // CHUNK_BYTES + 1
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(F.col(is_target), F.lit(False)).alias("is_target"),
+                       F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("long").alias("chunk"))
+    counts = rows.groupBy("chunk").applyInArrow(lambda x: count_chunk(x, parts), "chunk long, part long, keys binary, target binary, every binary")
+    sums = counts.groupBy("part").applyInArrow(add_chunks, "chunk long, part long, vocabulary long, target binary, target_words long, every binary, every_words long")
+    return rows.groupBy("chunk").cogroup(sums.groupBy("chunk")).applyInArrow(
+        score_chunk, "doc_id long, n_words long, target_loss double, background_loss double, score double")
 
 
 def score_against_good(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -150,6 +151,22 @@ def test_scores_tell_target_from_background(spark, empty):
     assert cross_entropy.score_documents(empty.withColumn("is_target", F.lit(True))).count() == 0
 
 
+def test_scores_count_every_word_and_pair(spark, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "CHUNK_BYTES", 100_000)
+    rng = np.random.default_rng(3)
+    texts = [[f"r{i}x{k}" if k % 2 else f"c{rng.integers(0, 50)}" for k in range(int(rng.integers(1, 2000)))] for i in range(90)]
+    rows = [(i, " ".join(x), i % 3 == 0) for i, x in enumerate(texts)]
+    got = {r.doc_id: r for r in cross_entropy.score_documents(spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")).collect()}
+    vocabulary = len({w for x in texts for w in x})
+    assert vocabulary > 1 << 15 and len(got) == len(texts)
+    for name, part in (("target_loss", texts[::3]), ("background_loss", texts)):
+        words, pairs = Counter(w for x in part for w in x), Counter(p for x in part for p in zip(x, x[1:]))
+        for i, x in enumerate(texts):
+            after = [0, *(pairs[a, b] / max(1, words[a]) for a, b in zip(x, x[1:]))]
+            loss = -np.mean([np.log(0.5 * p + 0.5 * (words[w] + 1) / (words.total() + vocabulary)) for p, w in zip(after, x)])
+            assert np.isclose(got[i][name], loss), (i, name)
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     got = toxicity.toxic_documents(spark, base).join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id").where("held_out").toPandas()
