@@ -85,6 +85,18 @@ def test_passages_are_found_where_they_stand(spark, empty):
     assert decontamination.keep_clean(empty, bench).count() == 0
 
 
+def test_large_benchmarks_are_searched_in_parts(spark, monkeypatch):
+    words = [f"w{i}" for i in range(400)]
+    bench = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[100:130])), (3, "short item")], "item_id int, text string")
+    rows = [(i, f"before {' '.join(words[i:i + 10 + i % 3])} after") for i in range(0, 388, 7)] + [(900, " ".join(words[90:150]) + " Short item"), (901, None), (902, "w1 w2")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = decontamination.find_passages(docs, bench).orderBy("doc_id").collect()
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", 300)
+    assert len(decontamination.in_parts([("1", " ".join(words))], 10)) > 3
+    assert decontamination.find_passages(docs, bench).orderBy("doc_id").collect() == whole
+    assert (whole[-3].found.n_hit, whole[-3].found["items"]) == (62, ["1", "2", "3"]) and all(r.found.n_hit >= 10 for r in whole[:-2])
+
+
 def grams(text, n):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)} if len(words) >= n else {tuple(words)} - {()}
