@@ -2,8 +2,8 @@
 
 Fixed patterns find emails, IP addresses, payment cards and phone numbers.
 They are seeds: the words just before them ("phone", "write to") become
-candidate patterns, and other tokens that carry digits or an @ after the same
-words become candidate instances. Patterns and instances form a graph on which
+candidate patterns, and other numbers, also in groups with blanks between them,
+and tokens with digits or an @ after the same words become candidate instances. Patterns and instances form a graph on which
 trust spreads from the seeds: a pattern is as good as its instances, an
 instance as good as its patterns. What follows trusted patterns is reported
 besides the seeds.
@@ -30,6 +30,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: A token that could be an identifier: it has an @ or at least five digits.
 CANDIDATE = re.compile(r"[^\s@]++@\S+|[^\s0-9@]*+(?:[0-9][^\s0-9@]*+){5,}")
+#: Groups of digits joined by single blanks, brackets, dots or hyphens, as in (555) 010-7777.
+GROUPS = re.compile(r"(?<!\S)[+(]{0,2}[0-9]++(?:\)?+[ .-]?+\(?+[0-9]++(?![\w@/%]|,[0-9]))++")
+GROUPED = range(5, 35)  # digits of one identifier in groups; the longest account numbers have 34
 DIGIT = re.compile("[0-9]")
 CUE = re.compile(r"(\S{1,40})\s{1,3}$")
 
@@ -74,11 +77,24 @@ def cue(text: str, start: int) -> str:
     return found[1].lower() if found else ""
 
 
+def candidates(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Start and end of all that could be an identifier outside the places taken: numbers with blanks inside, then single tokens."""
+    if "@" not in text and not DIGIT.search(text):
+        return []
+    used = bytearray(len(text))
+    for start, end in taken:
+        used[start:end] = b"x" * (end - start)
+    free = lambda m: used.find(b"x", *m.span()) < 0
+    out = [m.span() for m in GROUPS.finditer(text) if " " in m[0] and len(DIGIT.findall(m[0])) in GROUPED and free(m)]
+    for start, end in out:
+        used[start:end] = b"x" * (end - start)
+    return sorted(out + [m.span() for m in CANDIDATE.finditer(text) if free(m)])
+
+
 def find(text: str | None) -> tuple[list, list, list, list, list, list, list]:
     """Seeds as kinds, starts, ends and cues; other candidates as starts, ends and cues."""
     found = seeds(text) if text else []
-    taken = [(start, end) for _, start, end in found]
-    others = [m.span() for m in CANDIDATE.finditer(text) if not any(a < m.end() and m.start() < b for a, b in taken)] if text and ("@" in text or DIGIT.search(text)) else []
+    others = candidates(text, [(start, end) for _, start, end in found]) if text else []
     return ([x[0] for x in found], [x[1] for x in found], [x[2] for x in found], [cue(text, x[1]) for x in found],
             [a for a, _ in others], [b for _, b in others], [cue(text, a) for a, _ in others])
 

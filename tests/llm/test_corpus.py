@@ -197,6 +197,16 @@ def test_personal_data(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_numbers_in_groups_follow_trusted_cues(spark):
+    # Made-up numbers.
+    spaced = ["555 010 7777", "(555) 010-7777", "5550 1077 7712 3456", "555.010 7777", "(555)010 7777"]
+    rows = [(i, f"phone +1 555 010 {1000 + i}") for i in range(30)] + [(100 + i, f"my phone {x}, or 12 others") for i, x in enumerate(spaced)]
+    got = {r.doc_id: r for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, x in enumerate(spaced):
+        assert got[100 + i].base == [] and [tuple(y) for y in got[100 + i].found] == [(3, 9, 9 + len(x))], x
+    assert personal_data.candidates("in 12 34567abc and 1 2 3 or " + "1 " * 20_000, []) == [(6, 14)]
+
+
 def test_derived_records_name_their_source(spark):
     page = "<html lang=en><head><title>A &amp; B</title></head><body><script>x('</p>')</script><p>One<br>two<a href='/n'>link</a><!-- no --></body>"
     rows = [("<urn:1>", "http://h.example/a", "2025-01-01T00:00:00Z", "HTTP/1.1 200 OK", page), (None, None, None, None, None)]
