@@ -28,6 +28,11 @@ TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
 LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
+#: Headers that every record has of its own, or that describe the block of the source only.
+OWN = {"warc-type", "warc-record-id", "warc-refers-to", "warc-refers-to-target-uri", "warc-refers-to-date", "warc-target-uri", "warc-date", "warc-source-payload-digest",
+       "warc-block-digest", "warc-payload-digest", "content-type", "content-length", "warc-truncated", "warc-identified-payload-type",
+       "warc-segment-number", "warc-segment-origin-id", "warc-segment-total-length"}
+
 RECORD = "record_id string, warc_type string, refers_to string, target_uri string, warc_date string, payload_digest string, block_digest string, content_type string, content_length long, headers string, block string"
 
 
@@ -56,15 +61,21 @@ def join_address(base: str | None, link: str) -> str:
         return link
 
 
-def derive(record_id: str | None, uri: str | None, date: str | None, http_headers: str | None, payload: str | None) -> list[tuple]:
+def derive(record_id: str | None, uri: str | None, date: str | None, http_headers: str | None, payload: str | None,
+           warc_headers: str | None = None, payload_digest: str | None = None) -> list[tuple]:
     """The metadata and the conversion record of one response."""
     page = payload or ""
-    source = digest(page.encode("utf-8", "replace"))
+    given = [line for line in re.split(r"\r?\n(?![ \t])", warc_headers or "") if ":" in line]
+    named = [(line.split(":", 1)[0].strip().lower(), line) for line in given]
+    stated = next((line.split(":", 1)[1].strip() for name, line in named if name == "warc-payload-digest"), None)
+    source = payload_digest or stated or digest(page.encode("utf-8", "replace"))
+    carried = "".join(f"{line}\r\n" for name, line in named if name not in OWN)
     shown = HIDDEN.sub("", page)
     title, language = TITLE.search(shown), LANGUAGE.search(shown)
     links = dict.fromkeys(join_address(uri, html.unescape(next(filter(None, m.groups()), ""))) for m in LINK.finditer(shown))
     described = fields([("title", html.unescape(title[1]) if title else None), ("language", language[1] if language else None)]
                        + [("http-header", line) for line in (http_headers or "").splitlines()] + [("outlink", f"{link} L a/@href") for link in links])
+    described += "".join(f"warc-header: {line}\r\n" for line in given)
     out = []
     for kind, content_type, block in (("metadata", "application/warc-fields", described), ("conversion", "text/plain; charset=utf-8", plain_text(page))):
         body = block.encode("utf-8", "replace")
@@ -72,7 +83,7 @@ def derive(record_id: str | None, uri: str | None, date: str | None, http_header
         headers = "WARC/1.1\r\n" + fields([
             ("WARC-Type", kind), ("WARC-Record-ID", own), ("WARC-Refers-To", record_id), ("WARC-Refers-To-Target-URI", uri), ("WARC-Refers-To-Date", date),
             ("WARC-Target-URI", uri), ("WARC-Date", date), ("WARC-Source-Payload-Digest", source), ("WARC-Block-Digest", digest(body)),
-            ("Content-Type", content_type), ("Content-Length", str(len(body)))])
+            ("Content-Type", content_type), ("Content-Length", str(len(body)))]) + carried
         out.append((own, kind, record_id, uri, date, source, digest(body), content_type, len(body), headers, block))
     return out
 
@@ -81,7 +92,11 @@ def derivatives(responses: DataFrame) -> DataFrame:
     """Two records for each response: its columns (but the payload) under ``source``, and the record's fields.
 
     ``responses`` has record_id, target_uri, warc_date (all strings),
-    http_headers and payload (the decoded body). Missing values leave their
+    http_headers and payload (the decoded body). It may have warc_headers, the
+    header lines of the source record, and payload_digest, its digest in the
+    archive. Both are copied unchanged: the metadata record lists all headers,
+    and both records carry those that don't describe the source alone. A digest
+    is computed from the decoded body only where none is given. Missing values leave their
     fields out; an empty or null payload gives an empty text. Records have the
     same id in every run. ``headers``, an empty line and ``block`` make the
     record as it stands in an archive.
@@ -93,5 +108,6 @@ def derivatives(responses: DataFrame) -> DataFrame:
             yield pd.Series([[dict(zip(names, x, strict=True)) for x in derive(*(None if pd.isna(v) else v for v in row))] for row in zip(*columns, strict=True)], dtype=object)
 
     read = ["record_id", "target_uri", "warc_date", "http_headers", "payload"]
-    rows = responses.withColumn("_records", build(*[F.col(c) for c in read]))
+    optional = [F.col(c) if c in responses.columns else F.lit(None).cast("string") for c in ("warc_headers", "payload_digest")]
+    rows = responses.withColumn("_records", build(*[F.col(c) for c in read], *optional))
     return rows.select(F.struct(*[c for c in responses.columns if c != "payload"]).alias("source"), F.inline("_records"))

@@ -215,3 +215,16 @@ def test_derived_records_name_their_source(spark):
     about = next(r for r in got if r.warc_type == "metadata" and r.refers_to)
     assert len(got) == 4 and text.block == "One\ntwolink" and "WARC-Refers-To: <urn:1>\r\n" in text.headers
     assert "title: A & B" in about.block and "outlink: http://h.example/n " in about.block and about.payload_digest == text.payload_digest
+
+
+def test_source_headers_and_digests_are_kept(spark):
+    # Made-up digests.
+    given = "WARC/1.1\r\nWARC-Type: response\r\nWARC-IP-Address:  192.0.2.1\r\nWARC-Payload-Digest: sha1:FROMHEADER\r\nWARC-Block-Digest: sha1:BLOCK"
+    rows = [("<urn:1>", "<p>a</p>", given, "sha256:GIVEN"), ("<urn:2>", "<p>a</p>", given, None), ("<urn:3>", "<p>a</p>", None, None)]
+    docs = spark.createDataFrame(rows, "record_id string, payload string, warc_headers string, payload_digest string")
+    got = warc_derivatives.derivatives(docs.selectExpr("*", "'http://h.example/' target_uri", "'2025-01-01T00:00:00Z' warc_date", "'' http_headers")).collect()
+    assert {r.refers_to: r.payload_digest for r in got} == {"<urn:1>": "sha256:GIVEN", "<urn:2>": "sha1:FROMHEADER", "<urn:3>": warc_derivatives.digest(b"<p>a</p>")}
+    for r in got:
+        assert f"WARC-Source-Payload-Digest: {r.payload_digest}\r\n" in r.headers and r.headers.count("WARC-Type:") == 1
+        assert ("WARC-IP-Address:  192.0.2.1\r\n" in r.headers) == (r.refers_to != "<urn:3>")
+        assert ("warc-header: WARC-Block-Digest: sha1:BLOCK\r\n" in r.block) == (r.refers_to != "<urn:3>" and r.warc_type == "metadata")
