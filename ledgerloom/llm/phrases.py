@@ -12,34 +12,31 @@ at last all. Every count is exact and covers all texts.
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.bytewords import byte_table, column_slices, crc_states, joined_crcs, split_words
+from ledgerloom.llm.bytewords import Words, byte_table, column_slices, split_words
 from ledgerloom.llm.components import stored
+from ledgerloom.llm.hashes import PLACE, mixed
 from ledgerloom.llm.words import documents
 
 LONGEST = 5  # words in a phrase
-WAVES = (1 / 8, 1 / 2, 1)  # shares of a language's words that its frontier may cover
+WAVES = (1 / 8, 1)  # shares of a language's words that its frontier may cover
 SLICE_BYTES = 1 << 22  # of text counted at a time; needs about 50 times as much memory
 BITS = 1 << 26  # of a filter: 8 MB. More phrases than that make it let more through, which costs time but no exactness
 PIECES = byte_table(" \t", ".,;:!?\n\x0b\x0c\r")
-COUNTS = "lang string, phrase string, n long, before string, after string"
 
 
-def bit(lang: Column, phrase: Column) -> Column:
-    return F.crc32(F.concat(lang, F.lit("\0"), phrase)) % BITS
-
-
-def phrase_filter(phrases: DataFrame) -> np.ndarray:
-    """A bit for each phrase of its language; other phrases may share it."""
-    bits = phrases.select((bit(F.col("lang"), F.col("phrase")) + 1).alias("bit")).select("bit", F.bitmap_bucket_number("bit").alias("bucket"))
+def code_filter(codes: DataFrame) -> np.ndarray:
+    """A bit for each code in column ``code``; other codes may share it."""
+    bits = codes.select((F.col("code").bitwiseAND(BITS - 1) + 1).alias("bit")).select("bit", F.bitmap_bucket_number("bit").alias("bucket"))
     rows = bits.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
     out = np.zeros(BITS // 8, np.uint8)
     for row in rows:  # 2,048 at most
@@ -47,76 +44,99 @@ def phrase_filter(phrases: DataFrame) -> np.ndarray:
     return out
 
 
-def passes(crcs: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    at = crcs % np.uint32(BITS)
-    return (bits[at >> np.uint32(3)] >> (at & np.uint32(7)).astype(np.uint8)) & 1 > 0
+def passes(codes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    at = codes & np.uint64(BITS - 1)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def tally(ids: np.ndarray, at: np.ndarray, length: int, names: pa.Array, around: tuple[np.ndarray, np.ndarray]) -> dict:
-    """The different phrases of ``length`` words that begin at ``at``, how often each does, and the word before and after it if that is always the same."""
-    codes = ids[at]
-    for i in range(1, length):
-        if int(codes.max()) >= (1 << 62) // len(names):
-            codes = np.unique(codes, return_inverse=True)[1]
-        codes = codes * len(names) + ids[at + i]
-    order = np.argsort(codes, kind="stable")
-    first = np.flatnonzero(np.diff(codes[order], prepend=-1))
-    begin = at[order][first]
-    same = []
-    for words, places in zip(around, (at, at + length - 1), strict=True):
-        near = words[places][order]
-        low, high = np.minimum.reduceat(near, first), np.maximum.reduceat(near, first)
-        same.append(pc.fill_null(names.take(pa.array(low, mask=(low != high) | (low < 0))), ""))
-    phrase = pc.binary_join_element_wise(*(names.take(pa.array(ids[begin + i])) for i in range(length)), pa.scalar(" ", names.type))
-    return {"phrase": phrase, "n": np.diff(first, append=len(at)), "before": same[0], "after": same[1]}
-
-
-def grown(texts: pa.LargeStringArray, lang: str, lengths: tuple[int, ...], ends: np.ndarray | None, pairs: np.ndarray | None) -> Iterator[dict]:
-    """Counts of the phrases of some texts. With ``ends``, one of a phrase's ends must pass it, both of the longest. With
-    ``pairs``, phrases hold no pair that was counted and is rare."""
+@dataclass
+class Links:
+    """The words of some texts of one language, which neighbours a phrase may hold, and which words it may grow from."""
+
+    words: Words
+    codes: np.ndarray  # of the different words, as xxhash64(lang, word) has them
+    joined: np.ndarray
+    known: np.ndarray
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places of pairs that touch a word to grow from, and their codes."""
+        at = np.flatnonzero(self.joined & (self.known[1:] | self.known[:-1]))
+        one, two = self.codes[self.words.ids[at]], self.codes[self.words.ids[at + 1]]
+        return at, mixed(one * PLACE[0] + two * PLACE[1])
+
+
+def linked(texts: pa.LargeStringArray, lang: str, common: np.ndarray | None = None, ends: np.ndarray | None = None) -> Links:
+    """``common`` lets the words through that phrases may hold, ``ends`` those that they grow from; without them all do."""
     words = split_words(texts, PIECES)
-    n = len(words.ids)
-    if not n:
-        return
-    joined = words.pieces[1:] == words.pieces[:-1]
-    before = np.r_[-1, np.where(joined, words.ids[:-1], -1)]
-    after = np.r_[np.where(joined, words.ids[1:], -1), -1]
-    alone = np.full(n, -1)  # no longer phrase is counted around the longest ones
-    seed = zlib.crc32(f"{lang}\0".encode())
-    states = crc_states(words.names, seed)
-    known = np.ones(n, bool) if ends is None else passes(states, ends)[words.ids]
-    if pairs is not None:
-        at = np.flatnonzero(joined & (known[1:] | known[:-1]))
-        spaced = np.array([zlib.crc32(b" ", int(x)) for x in states], np.uint32)
-        second = words.ids[at + 1]
-        joined[at] = passes(joined_crcs(spaced[words.ids[at]], crc_states(words.names)[second], words.names, second), pairs)
-    links = np.r_[0, np.cumsum(joined)]
-    for length in lengths:
-        if n < length:
-            return
-        first, last = known[: n - length + 1], known[length - 1 :]
-        at = np.flatnonzero((links[length - 1 :] - links[: n - length + 1] == length - 1) & (first & last if length == LONGEST else first | last))
-        if len(at):
-            yield tally(words.ids, at, length, words.names, (before, after) if length < LONGEST else (alone, alone))
-
-
-def counter(lengths: tuple[int, ...], ends: np.ndarray | None = None, pairs: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    seed = xxhash.xxh64_intdigest(lang.encode(), 42)
+    codes = np.array([xxhash.xxh64_intdigest(x, seed) for x in words.names.cast(pa.large_binary()).to_pylist()], np.uint64)
+    held, known = (np.ones(len(words.ids), bool) if x is None else passes(codes, x)[words.ids] for x in (common, ends))
+    return Links(words, codes, (words.pieces[1:] == words.pieces[:-1]) & held[1:] & held[:-1], known)
+
+
+def tally(links: Links, at: np.ndarray, length: int) -> pa.RecordBatch:
+    """The different phrases of ``length`` words that begin at ``at``, how often each does, and the lowest and highest codes of the words before and after it, 0 for none."""
+    ids, names, pieces = links.words.ids, links.words.names, links.words.pieces
+    keys = ids[at]
+    for i in range(1, length):
+        if int(keys.max()) >= (1 << 62) // len(names):
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * len(names) + ids[at + i]
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    found = {"phrase": pc.binary_join_element_wise(*(names.take(pa.array(ids[at[order[first]] + i])) for i in range(length)), pa.scalar(" ", names.type)).cast(pa.string()),
+             "n": np.diff(first, append=len(at))}
+    codes, same = links.codes.view(np.int64), pieces[1:] == pieces[:-1]
+    for name, around, places in (("before", np.r_[0, np.where(same, codes[ids[:-1]], 0)], at), ("after", np.r_[np.where(same, codes[ids[1:]], 0), 0], at + length - 1)):
+        near = around[places][order] if length < LONGEST else np.zeros(len(at), np.int64)  # no longer phrase counts
+        found |= {f"{name}_low": np.minimum.reduceat(near, first), f"{name}_high": np.maximum.reduceat(near, first)}
+    return pa.RecordBatch.from_pydict(found)
+
+
+def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.LargeStringArray]]:
+    for batch in batches:
+        for lang in pc.unique(batch["lang"]).to_pylist():
+            for _, texts in column_slices(batch["text"].filter(pc.equal(batch["lang"], lang)), SLICE_BYTES):
+                yield lang, texts
+
+
+def frequent_pairs(docs: DataFrame, common: np.ndarray, ends: np.ndarray, least: int) -> DataFrame:
+    """The codes of the pairs found ``least`` times that touch a word to grow from."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang in pc.unique(batch["lang"]).to_pylist():
-                for _, texts in column_slices(batch["text"].filter(pc.equal(batch["lang"], lang)), SLICE_BYTES):
-                    for found in grown(texts, lang, lengths, ends, pairs):
-                        rows = {"lang": pa.array([lang]).take(pa.array(np.zeros(len(found["n"]), np.int64)))} | found
-                        yield pa.RecordBatch.from_pydict({k: x.cast(pa.string()) if k in ("phrase", "before", "after") else x for k, x in rows.items()})
-    return count
+        for lang, texts in by_language(batches):
+            codes, n = np.unique(linked(texts, lang, common, ends).pairs()[1], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"code": codes.view(np.int64), "n": n})
+    return docs.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-def count_phrases(docs: DataFrame, count: Callable, least: int) -> DataFrame:
-    """lang, phrase, n, and whether a longer phrase always surrounds it, of the phrases found ``least`` times."""
-    sums = docs.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(
-        F.sum("n").alias("n"), *(f(x).alias(f"{name}_{x}") for x in ("before", "after") for name, f in (("min", F.min), ("max", F.max)))).where(F.col("n") >= least)
-    always = [(F.col(f"min_{x}") == F.col(f"max_{x}")) & (F.col(f"min_{x}") != "") for x in ("before", "after")]
-    return sums.select("lang", "phrase", "n", (always[0] | always[1]).alias("absorbed"))
+def count_phrases(docs: DataFrame, lengths: Sequence[int], least: int, common: np.ndarray | None = None, ends: np.ndarray | None = None,
+                  pairs: np.ndarray | None = None) -> DataFrame:
+    """lang, phrase, n, and whether the same word always stands before or after it, of the phrases found ``least`` times.
+
+    They hold no pair that ``pairs`` stops, and one of their ends passes ``ends``; both of the longest.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in by_language(batches):
+            links = linked(texts, lang, common, ends)
+            if pairs is not None:
+                at, codes = links.pairs()
+                links.joined[at] = passes(codes, pairs)
+            known, sums = links.known, np.r_[0, np.cumsum(links.joined)]
+            for length in lengths:
+                if len(known) < length:
+                    break
+                first, last = known[: len(known) - length + 1], known[length - 1 :]
+                inside = sums[length - 1 :] - sums[: len(first)] == length - 1
+                at = np.flatnonzero(inside & (first & last if length == LONGEST else first | last))
+                if len(at):
+                    found = tally(links, at, length)
+                    yield found.append_column("lang", pa.repeat(lang, len(found)))
+
+    near = [f"{x}_{y}" for x in ("before", "after") for y in ("low", "high")]
+    sums = docs.mapInArrow(count, ", ".join(["phrase string", "n long", *(f"{x} long" for x in near), "lang string"])).groupBy("lang", "phrase").agg(
+        F.sum("n").alias("n"), *((F.min if x.endswith("low") else F.max)(x).alias(x) for x in near)).where(F.col("n") >= least)
+    always = F.expr("(before_low = before_high and before_low != 0) or (after_low = after_high and after_low != 0)")
+    return sums.select("lang", "phrase", "n", always.alias("absorbed"))
 
 
 def frontiers(words: DataFrame, share: float) -> DataFrame:
@@ -157,18 +177,19 @@ def mine_phrases(docs: DataFrame, top: int = 2000, least: int = 100) -> DataFram
     the phrase in byte order. A language without such phrases has no rows.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    words = stored(count_phrases(docs, counter((1,)), 1).drop("absorbed"))
+    words = stored(count_phrases(docs, (1,), 1).drop("absorbed"))
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    words = words.where(F.col("n") >= least).join(totals, "lang")
+    words = words.where(F.col("n") >= least).join(totals, "lang").withColumn("code", F.xxhash64("lang", "phrase"))
+    common = code_filter(words)
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     out = None
     for share in WAVES:
         limits = stored(frontiers(words, share))
         frontier = words.join(limits, "lang").where("n <= reach")
-        ends = phrase_filter(frontier)
-        pairs = stored(count_phrases(docs, counter((2,), ends), least))
-        longer = stored(count_phrases(docs, counter(tuple(range(3, LONGEST + 1)), ends, phrase_filter(pairs)), least))
-        found = scored(pairs.union(longer), frontier).withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top)
+        ends = code_filter(frontier)
+        pairs = code_filter(frequent_pairs(docs, common, ends, least))
+        phrases = stored(count_phrases(docs, range(2, LONGEST + 1), least, common, ends, pairs))
+        found = scored(phrases, frontier).withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top)
         found = stored(found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
         last = found.where(F.col("rank") == top).select("lang", "score")
         bound = F.expr("1000 * total div next")
