@@ -6,7 +6,9 @@ far, and the one whose centre fits the query best is opened next. How many
 leaves a search visits is calibrated: for a few queries the true neighbours are
 found among all vectors, and visits widen until enough of them are reached.
 
-Queries meet the vectors of a leaf in blocks, so a crowded leaf is spread over many tasks.
+Visits widen in rounds: what a query has found so far is the least that further
+leaves must offer. Queries meet the vectors of a leaf in blocks, so a crowded
+leaf is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -104,8 +106,8 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(vectors), -1)
 
 
-def nearest(ids: np.ndarray, queries: np.ndarray, vec_ids: np.ndarray, vectors: np.ndarray, k: int) -> list[np.ndarray]:
-    """Query ids, vector ids and inner products of each query's ``k`` best, ties to smaller ids.
+def nearest(ids: np.ndarray, queries: np.ndarray, vec_ids: np.ndarray, vectors: np.ndarray, k: int, least: np.ndarray | None = None) -> list[np.ndarray]:
+    """Query ids, vector ids and inner products of each query's ``k`` best, ties to smaller ids; none below the query's ``least``.
 
     Products in blocks find who may be among the best; those are added up one
     component after the other, so that equal vectors have equal products.
@@ -114,9 +116,10 @@ def nearest(ids: np.ndarray, queries: np.ndarray, vec_ids: np.ndarray, vectors:
     for at in range(0, len(ids), BLOCK_QUERIES):
         own, part = ids[at : at + BLOCK_QUERIES], queries[at : at + BLOCK_QUERIES]
         rough = part @ vectors.T
-        least = np.partition(rough, -k, axis=1)[:, -k] if rough.shape[1] > k else np.full(len(rough), -np.inf)
+        low = np.partition(rough, -k, axis=1)[:, -k] if rough.shape[1] > k else np.full(len(rough), -np.inf)
+        low = low if least is None else np.maximum(low, least[at : at + BLOCK_QUERIES])
         slack = 1e-12 * np.linalg.norm(part, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0)
-        i, j = np.nonzero(rough >= (least - slack)[:, None])
+        i, j = np.nonzero(rough >= (low - slack)[:, None])
         exact = np.cumsum(part[i] * vectors[j], axis=1)[:, -1]
         out.append(best([own[i], vec_ids[j], exact], k))
     return [np.concatenate(x) for x in zip(*out)]
@@ -161,6 +164,30 @@ def visits_needed(tree: Tree, queries: dict[int, np.ndarray], neighbours: list[t
     return sorted(depth)[math.ceil(recall * len(depth)) - 1] if depth else 1
 
 
+def widening(visits: int) -> Iterator[tuple[int, int]]:
+    """Cut a search's visits into rounds, each with four times as many leaves as the one before."""
+    low, step = 0, 1
+    while low < visits:
+        yield low, min(visits, low + step)
+        low, step = low + step, 4 * step
+
+
+def meet(asked: DataFrame, index: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of each leaf for each query that opens it, if they reach the query's ``least``."""
+    def compare(asked: pa.Table, given: pa.Table) -> pa.Table:
+        if not len(asked) or not len(given):
+            return pa.table(rows_of([np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]))
+        return pa.table(rows_of(nearest(asked["query"].to_numpy(), matrix(asked["vector"]), given["vec_id"].to_numpy(), matrix(given["vector"]), k, asked["least"].to_numpy())))
+
+    blocks = index.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("row_blocks")).join(
+        asked.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("query_blocks")), "leaf")
+    blocks = F.broadcast(blocks)  # a row for each leaf of the tree
+    own, every = lambda key, count: F.pmod(F.xxhash64(key), F.col(count)), lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    left = asked.join(blocks, "leaf").select("leaf", own("query", "query_blocks").alias("q"), every("row_blocks").alias("r"), "query", "vector", "least")
+    right = index.join(blocks, "leaf").select("leaf", own("vec_id", "row_blocks").alias("r"), every("query_blocks").alias("q"), "vec_id", "vector")
+    return left.groupBy("leaf", "q", "r").cogroup(right.groupBy("leaf", "q", "r")).applyInArrow(compare, FOUND)
+
+
 def usable(vector: Column) -> Column:
     """No null and no infinite component, and not only zeros."""
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -211,22 +238,15 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = RE
             found = [list(itertools.islice(tree.best_first(x), visits)) for x in matrix(batch["vector"])]
             yield batch.append_column("leaves", pa.array(found, pa.list_(pa.int64())))
 
-    opened = queries.mapInArrow(open_leaves, f"vector {kind}, query long, leaves array<long>").select("query", "vector", F.explode("leaves").alias("leaf"))
-    opened = stored(opened)
-    blocks = index.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("row_blocks")).join(
-        opened.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("query_blocks")), "leaf")
-    blocks = F.broadcast(blocks)  # a row for each leaf of the tree
-    own, every = lambda key, count: F.pmod(F.xxhash64(key), F.col(count)), lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    left = opened.join(blocks, "leaf").select("leaf", own("query", "query_blocks").alias("q"), every("row_blocks").alias("r"), "query", "vector")
-    right = index.join(blocks, "leaf").select("leaf", own("vec_id", "row_blocks").alias("r"), every("query_blocks").alias("q"), "vec_id", "vector")
-
-    def meet(asked: pa.Table, given: pa.Table) -> pa.Table:
-        if not len(asked) or not len(given):
-            return pa.table(rows_of([np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]))
-        return pa.table(rows_of(nearest(asked["query"].to_numpy(), matrix(asked["vector"]), given["vec_id"].to_numpy(), matrix(given["vector"]), k + 1)))
-
-    found = left.groupBy("leaf", "q", "r").cogroup(right.groupBy("leaf", "q", "r")).applyInArrow(meet, FOUND)
-    lists = k_best(found, k + 1).groupBy("query").agg(F.sort_array(F.collect_list(F.struct("place", "vec_id", "score"))).alias("found"))
+    opened = stored(queries.mapInArrow(open_leaves, f"vector {kind}, query long, leaves array<long>").select("query", "vector", F.posexplode("leaves").alias("place", "leaf")))
+    found = None
+    for low, high in widening(visits):
+        part = opened.where(F.col("place").between(low, high - 1))
+        least = part.withColumn("least", F.lit(float("-inf"))) if found is None else part.join(
+            found.where(F.col("place") == k + 1).select("query", F.col("score").alias("least")), "query", "left").fillna(float("-inf"), "least")
+        new = meet(least, index, k + 1)
+        found = stored(k_best(new if found is None else new.union(found.select("query", "vec_id", "score")), k + 1))
+    lists = found.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("place", "vec_id", "score"))).alias("found"))
     every_query = rows.where("asked").select(F.col("vec_id").alias("query_id"), "vector").join(queries, "vector").select("query_id", "query")
     others = F.slice(F.filter("found", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
     return every_query.join(lists, "query").select("query_id", F.posexplode(others).alias("place", "hit")).select(
