@@ -3,16 +3,13 @@ re-run or restarted safely.
 
 Each load splits its input into good rows and quarantined rows (with the
 first failed rule as the reason), then merges the good rows into the
-partitions they touch: the stored rows of those partitions are unioned with
-the new ones, collapsed to distinct rows, checkpointed (so the lineage no
-longer points at the files about to be replaced) and written back with
-dynamic partition overwrite.  Replaying a batch, loading batches in another
-order, or re-running after a stop therefore converges on the same table.
+partitions they touch: the stored rows of those partitions and the new ones,
+equal rows once.  Replaying a batch, loading batches in another order, or
+re-running after a stop therefore converges on the same table.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ledgerloom.plans.common import REVERSAL_CODES
-from ledgerloom.sources.sinks import overwrite_partitions, path_exists, target_path
+from ledgerloom.sources.sinks import merge, path_exists, target_path
+from ledgerloom.sources.stored import StoredTable
 from ledgerloom.sources.tables import SCHEMAS, Tables
 
 
@@ -34,20 +32,6 @@ def first_failure(rules: Sequence[tuple[str, Column]]) -> Column:
     return expr
 
 
-def merge_partitions(spark: SparkSession, good: DataFrame, path: str, partition_col: str) -> None:
-    """Merge distinct ``good`` rows into the partitions of ``path`` they
-    touch; other partitions are left alone."""
-    merged = good
-    # Dynamic partition overwrite commits partitions without a root _SUCCESS
-    # marker; an existing folder means a committed table.
-    if path_exists(spark, path):
-        stored = spark.read.schema(good.schema).parquet(path)
-        touched = good.select(partition_col).distinct()
-        merged = merged.unionByName(stored.join(touched, partition_col, "left_semi"))
-    merged = merged.distinct().hint("rebalance", F.col(partition_col)).checkpoint()
-    overwrite_partitions(merged, path, [partition_col])
-
-
 def _write_quarantine(spark: SparkSession, bad: DataFrame, path: str) -> None:
     """Add rejected rows to those of earlier batches; a batch that is loaded again adds nothing."""
     new = bad.distinct()
@@ -77,7 +61,7 @@ def ingest_call_batch(spark: SparkSession, batch: DataFrame, target: str) -> Non
     good = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
     good = good.withColumn("is_unmatched", F.col("account") == 0)
     _write_quarantine(spark, bad, target + "_quarantine")
-    merge_partitions(spark, good, target, "call_date")
+    merge(StoredTable(spark, target, "call_date"), good)
 
 
 def ingest_call_log(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
@@ -86,7 +70,7 @@ def ingest_call_log(spark: SparkSession, base_dir: str, target: str | None = Non
     path = target_path(spark, "call_log_curated", target, source=base_dir)
     ingest_call_batch(spark, Tables(spark, base_dir).call_log, path)
     cols = SCHEMAS["call_log"].fieldNames() + ["is_unmatched"]
-    return spark.read.parquet(path).select(*cols)
+    return StoredTable(spark, path, "call_date").read().select(*cols)
 
 
 def transaction_rules() -> list[tuple[str, Column]]:
@@ -107,7 +91,7 @@ def ingest_transaction_batch(spark: SparkSession, batch: DataFrame, target: str)
     good = (good.withColumn("report_month", F.last_day("report_date"))
             .withColumn("is_reversal", F.col("tran_code").isin(*REVERSAL_CODES)))
     _write_quarantine(spark, bad, target + "_quarantine")
-    merge_partitions(spark, good, target, "report_month")
+    merge(StoredTable(spark, target, "report_month"), good)
 
 
 def ingest_loan_transactions(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
@@ -115,53 +99,53 @@ def ingest_loan_transactions(spark: SparkSession, base_dir: str, target: str | N
     path = target_path(spark, "loan_transactions_curated", target, source=base_dir)
     ingest_transaction_batch(spark, Tables(spark, base_dir).loan_transactions, path)
     cols = SCHEMAS["loan_transactions"].fieldNames() + ["report_month", "is_reversal"]
-    return spark.read.parquet(path).select(*cols)
-
-
-def month_counts(panel_rows: DataFrame) -> DataFrame:
-    """Rows per month, a checksum of them, and whether the count fell below half of the previous
-    month's (the month axis is small: one ordered partition)."""
-    content = F.sum(F.xxhash64(*panel_rows.columns).cast("decimal(38,0)")).cast("string")
-    c = panel_rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"), content.alias("content"))
-    w = Window.orderBy("run_date")
-    prev = F.lag("rows").over(w)
-    return c.withColumn("prev_rows", prev).withColumn(
-        "sharp_drop", F.coalesce(F.col("rows") < F.col("prev_rows") / 2, F.lit(False)))
-
-
-def load_month_panel(spark: SparkSession, base_dir: str, target: str | None = None,
-                     months_per_job: int = 12, reload: bool = False) -> DataFrame:
-    """Load month-end snapshots into the panel table, one partition per
-    month end, replacing only the months being loaded.
-
-    Rows not dated at a month end are rejected to a side table.  A load log
-    (``target + '_log'``) records each loaded month, its row count, a checksum
-    and a sharp-drop flag; months that the log has with the same content are
-    skipped unless ``reload``, so a stopped load resumes at the first
-    unloaded month and a changed month is loaded again.
-    Months are committed in groups of ``months_per_job`` in date order.
+    return StoredTable(spark, path, "report_month").read().select(*cols)
+
+
+def month_contents(rows: DataFrame) -> DataFrame:
+    """Rows per month and a checksum of them."""
+    content = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).cast("string")
+    return rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"), content.alias("content"))
+
+
+def panel_load_log(spark: SparkSession, target: str) -> DataFrame:
+    """The months that the panel at ``target`` holds, with their rows and whether they have
+    less than half as many as the loaded month before, whichever load brought it."""
+    log = StoredTable(spark, target + "_log", "run_date").read()
+    before = F.lag("rows").over(Window.orderBy("run_date"))  # one row per month
+    return log.withColumn("previous_rows", before).withColumn("sharp_drop", F.coalesce(F.col("rows") < F.col("previous_rows") / 2, F.lit(False)))
+
+
+def load_months(spark: SparkSession, raw: DataFrame, target: str, months_per_job: int = 12, reload: bool = False) -> None:
+    """Load month-end snapshots into the panel table at ``target``, replacing only the months loaded.
+
+    Rows not dated at a month end are kept in ``target + '_rejected'``, those of
+    earlier loads too. Months that the load log has with the same content are
+    skipped unless ``reload``, so a stopped load resumes at the first unloaded
+    month. Months are stored in groups of ``months_per_job`` in date order.
     """
-    path = target_path(spark, "loan_month_panel", target, source=base_dir)
-    log_path = path + "_log"
-    raw = Tables(spark, base_dir).loan_month
-    month_end = F.col("run_date") == F.last_day("run_date")
-    raw.where(~F.coalesce(month_end, F.lit(False))).withColumn("reject_reason", F.lit("run_date not a month end")) \
-        .write.mode("overwrite").parquet(path + "_rejected")
+    month_end = F.coalesce(F.col("run_date") == F.last_day("run_date"), F.lit(False))
+    _write_quarantine(spark, raw.where(~month_end).withColumn("reject_reason", F.lit("run_date not a month end")), target + "_rejected")
     good = raw.where(month_end).distinct()
-    counts = month_counts(good).checkpoint()
-    # The list of month ends is metadata (one row per month), not data.
-    months = [(r["run_date"], r["content"]) for r in counts.select("run_date", "content").orderBy("run_date").collect()]
-    done: set = set()
-    if not reload and path_exists(spark, log_path):
-        done = {(r["run_date"], r["content"]) for r in spark.read.parquet(log_path).select("run_date", "content").collect()}
-    todo = [m for m, content in months if (m, content) not in done]
+    panel, log = StoredTable(spark, target, "run_date"), StoredTable(spark, target + "_log", "run_date")
+    # One row per month, not data.
+    new = {r["run_date"]: r for r in month_contents(good).collect()}
+    known = log.read()
+    done = set() if reload or known is None else {(r["run_date"], r["content"]) for r in known.select("run_date", "content").collect()}
+    todo = sorted(m for m, r in new.items() if (m, r["content"]) not in done)
     for i in range(0, len(todo), months_per_job):
-        chunk = todo[i:i + months_per_job]
-        part = good.where(F.col("run_date").isin(chunk))
-        overwrite_partitions(part.hint("rebalance", F.col("run_date")), path, ["run_date"])
-        overwrite_partitions(counts.where(F.col("run_date").isin(chunk)), log_path, ["run_date"])
-    cols = SCHEMAS["loan_month"].fieldNames()
-    return spark.read.schema(SCHEMAS["loan_month"]).parquet(path).select(*cols)
+        months = todo[i:i + months_per_job]
+        panel.replace(good.where(F.col("run_date").isin(months)))
+        log.replace(spark.createDataFrame([new[m] for m in months], "run_date date, rows long, content string"), level=False)
+    if panel.version() is None:
+        panel.replace(good)
+
+
+def load_month_panel(spark: SparkSession, base_dir: str, target: str | None = None, months_per_job: int = 12, reload: bool = False) -> DataFrame:
+    """The month-end panel after loading every month of the feed."""
+    path = target_path(spark, "loan_month_panel", target, source=base_dir)
+    load_months(spark, Tables(spark, base_dir).loan_month, path, months_per_job, reload)
+    return StoredTable(spark, path, "run_date").read().select(*SCHEMAS["loan_month"].fieldNames())
 
 
 INGEST_CALL_LOG_SQL = """

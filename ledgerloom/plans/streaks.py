@@ -18,7 +18,8 @@ from ledgerloom.functions.dates import add_month_ends, lit_date, month_diff, mon
 from ledgerloom.operators.panel import (distinct_panel, lookback_count, month_offset_value, month_streak,
                                         next_month_row, nonincreasing_streak, snapshot_at)
 from ledgerloom.plans.common import OPEN_CODES, is_current, performing_deals
-from ledgerloom.sources.sinks import read_back, target_path
+from ledgerloom.sources.sinks import target_path
+from ledgerloom.sources.stored import StoredTable
 from ledgerloom.sources.tables import Tables
 
 
@@ -93,13 +94,13 @@ def roll_rate_report(spark: SparkSession, base_dir: str, report_month: dt.date =
 
 def publish_roll_rate_report(spark: SparkSession, base_dir: str, target: str | None = None,
                              report_month: dt.date = dt.date(2023, 12, 31), **params) -> DataFrame:
-    """Write the roll-rate report of ``report_month`` to a partition of its
-    own (a re-run replaces that report, and no other) and return its rows."""
+    """Store the roll-rate report of ``report_month`` in a table of its own,
+    partitioned by run_date, and return its rows.  A re-run replaces that
+    report as a whole; reports of other months stay."""
     path = target_path(spark, "roll_rate_report", target, source=base_dir) + f"/report_month={report_month}"
-    report = roll_rate_report(spark, base_dir, report_month=report_month, **params)
-    report.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return read_back(spark, path).select(F.col("run_date").cast("date"), F.col("consecutive_current").cast("int"),
-                         "beg_count", "roll_count", "curr_month_roll_count")
+    table = StoredTable(spark, path, "run_date")
+    table.replace(roll_rate_report(spark, base_dir, report_month=report_month, **params), level=False, whole=True)
+    return table.read()
 
 
 def delinquent_month_count(spark: SparkSession, base_dir: str, n: int = 12) -> DataFrame:

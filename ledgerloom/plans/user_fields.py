@@ -6,15 +6,14 @@ Campaign codes carry a four-character prefix and an expiration text in
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ledgerloom.functions.dates import text_date, text_date_status
 from ledgerloom.operators.events import version_changes
-from ledgerloom.sources.sinks import path_exists, target_path
+from ledgerloom.sources.sinks import target_path
+from ledgerloom.sources.stored import StoredTable
 from ledgerloom.sources.tables import Tables
 
 CAMPAIGN_FIELD = "CMPN"
@@ -83,40 +82,47 @@ def scd2_value_changes(spark: SparkSession, base_dir: str, field_code: str = ACH
 
 
 def clean_history(versions: DataFrame) -> DataFrame:
-    """Per (account, field_code): one version per begin date (greatest by
-    value then expiration text), versions equal to the previous one merged,
-    valid_to = next version's begin date, is_current on the last."""
+    """Mark the versions that make up the clean history.
+
+    Per (account, field_code) and begin date only the greatest version by value,
+    then expiration text, is returned. ``is_kept`` is false where it equals the
+    version before; kept ones carry ``valid_to``, the begin date of the next kept
+    one, and ``is_current`` on the last. Values stay as they came, so the result
+    can be cleaned again together with later arrivals.
+    """
     keys = ["account", "field_code"]
-    v = versions.repartition(*keys)
-    one = v.groupBy(*keys, "begin_date").agg(F.max(F.struct("field_value", "expiration_text")).alias("_v"))
-    one = one.select(*keys, "begin_date", F.rtrim(F.col("_v.field_value")).alias("field_value"),
-                     F.col("_v.expiration_text").alias("expiration_text"))
+    one = versions.repartition(*keys).groupBy(*keys, "begin_date").agg(F.max(F.struct("field_value", "expiration_text")).alias("_v"))
+    one = one.select(*keys, "begin_date", "_v.*")
     w = Window.partitionBy(*keys).orderBy("begin_date")
-    same = (F.lag("field_value").over(w).eqNullSafe(F.col("field_value"))
-            & F.lag("expiration_text").over(w).eqNullSafe(F.col("expiration_text"))
-            & F.lag("begin_date").over(w).isNotNull())
-    kept = one.withColumn("_same", same).where(~F.col("_same")).drop("_same")
-    w2 = Window.partitionBy(*keys).orderBy("begin_date")
-    kept = kept.withColumn("valid_to", F.lead("begin_date").over(w2))
-    return kept.withColumn("is_current", F.col("valid_to").isNull())
+    text = F.struct(F.rtrim("field_value").alias("value"), "expiration_text")
+    one = one.withColumn("is_kept", F.row_number().over(w).eqNullSafe(1) | ~F.lag(text).over(w).eqNullSafe(text))
+    following = F.min(F.when(F.col("is_kept"), F.col("begin_date"))).over(w.rowsBetween(1, Window.unboundedFollowing))
+    one = one.withColumn("valid_to", F.when(F.col("is_kept"), following))
+    return one.withColumn("is_current", F.col("is_kept") & F.col("valid_to").isNull())
 
 
-def merge_user_fields_history(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the user-field feed into the clean version history stored at
-    ``target`` (keyed by account, field code and begin date).  Stored and
-    new versions are cleaned together, so re-running the same feed leaves
-    the table unchanged; the result is checkpointed before it replaces the
-    table."""
-    path = target_path(spark, "user_fields_history", target, source=base_dir)
+def merge_versions(spark: SparkSession, versions: DataFrame, target: str, buckets: int = 64) -> DataFrame:
+    """Merge a batch of versions into the table at ``target`` and return the clean history.
+
+    The table keeps every version that may count again once others arrive, so
+    any split and order of batches gives the same history. Accounts are dealt
+    into ``buckets``; only those that the batch touches are read and written.
+    """
+    table = StoredTable(spark, target, "bucket")
     cols = ["account", "field_code", "field_value", "expiration_text", "begin_date"]
-    new = Tables(spark, base_dir).user_fields.select(*cols)
-    if path_exists(spark, os.path.join(path, "_SUCCESS")):
-        new = new.unionByName(spark.read.parquet(path).select(*cols))
-    result = clean_history(new).checkpoint()
-    result.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*cols[:4], "begin_date", "valid_to", "is_current")
+    bucket = F.pmod(F.xxhash64("account"), F.lit(buckets)).cast("int")
+    new = versions.select(*cols, bucket.alias("bucket"))
+    stored = table.touched(new)
+    both = new if stored is None else new.unionByName(stored.select(*cols, "bucket"))
+    table.replace(clean_history(both.drop("bucket")).withColumn("bucket", bucket))
+    return table.read().where("is_kept").select(*cols[:2], F.rtrim("field_value").alias("field_value"), *cols[3:], "valid_to", "is_current")
 
 
+def merge_user_fields_history(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """The clean version history of user fields after merging the feed into it."""
+    path = target_path(spark, "user_fields_history", target, source=base_dir)
+    return merge_versions(spark, Tables(spark, base_dir).user_fields, path)
+
 
 _TEXT_DATE_SQL = """case when regexp_full_match(trim(expiration_text), '[0-9]{2}/[0-9]{2}/[0-9]{2}') then
   try_strptime(substr(trim(expiration_text), 1, 6) ||

@@ -1,8 +1,9 @@
-"""Output tables: partition-overwrite writes under a shared table root.
+"""Output tables: where jobs store them, and how rows are merged into them.
 
 Jobs write to the folder named by the session's ``spark.checkpoint.dir``
 (a shared, durable location on a cluster) unless a target is given, so a
-restarted or re-run job replaces exactly the partitions it produced.
+restarted or re-run job replaces exactly the partitions it produced.  How a
+table is stored is in ``stored.py``.
 """
 
 from __future__ import annotations
@@ -10,10 +11,14 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.stored import StoredTable
+
 
 def table_root(spark: SparkSession) -> str:
     """Shared folder for job outputs: ``<spark.checkpoint.dir>/tables``.
@@ -45,20 +50,6 @@ def target_path(spark: SparkSession, name: str, target: str | None = None, sourc
     return os.path.join(path, f"{os.path.basename(source)}-{hashlib.sha256(source.encode()).hexdigest()[:12]}")
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` replacing only the partitions it contains (dynamic
-    partition overwrite): re-running one month replaces that month only."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
-
-
-def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm
@@ -66,22 +57,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-                      partition_col: str) -> None:
-    """Replace the rows of ``updates`` (unique per ``keys``) in the table at
-    ``path``, rewriting only the partitions they touch.  Keys compare
-    null-safely.  The merged partitions are checkpointed before they replace
-    the stored ones, so the write never reads the files it deletes."""
-    merged = updates
-    if path_exists(spark, path):
-        stored = spark.read.schema(updates.schema).parquet(path)
-        touched = updates.select(partition_col).distinct()
-        stored = stored.join(touched, partition_col, "left_semi")
-        upd = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
-        cond = None
-        for k in keys:
-            c = stored[k].eqNullSafe(upd[f"_u_{k}"])
-            cond = c if cond is None else cond & c
-        merged = updates.unionByName(stored.join(upd, cond, "left_anti"))
-    merged = merged.hint("rebalance", F.col(partition_col)).checkpoint()
-    overwrite_partitions(merged, path, [partition_col])
+def upsert(table: StoredTable, updates: DataFrame, keys: list[str], level: bool = True, tidy: bool = False) -> None:
+    """Replace the rows of ``updates`` (unique per ``keys``) in a stored table,
+    rewriting only the partitions they touch.  Keys compare null-safely."""
+    stored = table.touched(updates)
+    if stored is not None:
+        own = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_u_{k}")) for k in keys])
+        updates = updates.unionByName(stored.join(own, same, "left_anti"))
+    table.replace(updates, level, tidy)
+
+
+def merge(table: StoredTable, rows: DataFrame, level: bool = True, tidy: bool = False) -> None:
+    """Add ``rows`` to a stored table; equal rows are stored once, so a batch that comes again adds nothing."""
+    stored = table.touched(rows)
+    table.replace((rows if stored is None else rows.unionByName(stored)).distinct(), level, tidy)

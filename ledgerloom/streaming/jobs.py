@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.events import next_on_or_after
 from ledgerloom.plans.common import REVERSAL_CODES, payment_amount
 from ledgerloom.plans.complaints import bucket_rows
-from ledgerloom.plans.ingest import merge_partitions
-from ledgerloom.sources.sinks import path_exists, upsert_partitions
+from ledgerloom.sources.sinks import merge, upsert
+from ledgerloom.sources.stored import StoredTable, read_stored
 from ledgerloom.sources.tables import SCHEMAS
 
 # Call outcomes that record a promise to pay.
@@ -51,18 +51,18 @@ def run_upserts(df: DataFrame, target: str, checkpoint: str, keys: Sequence[str]
                 output_mode: str = "update") -> None:
     """Run a streaming aggregate until the available input is processed,
     upserting each micro-batch's rows into ``target`` by ``keys``."""
-    spark = df.sparkSession
+    table = StoredTable(df.sparkSession, target, partition_col)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def step(batch: DataFrame, batch_id: int) -> None:
         # The merge reads the batch more than once; keep it so the stateful
         # part of the plan runs once per micro-batch.
         batch.persist()
         try:
-            upsert_partitions(spark, batch, target, list(keys), partition_col)
+            upsert(table, batch, list(keys), level=False, tidy=True)
         finally:
             batch.unpersist()
 
-    q = (df.writeStream.outputMode(output_mode).foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    q = (df.writeStream.outputMode(output_mode).foreachBatch(step).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -116,7 +116,7 @@ def run_call_counts(spark: SparkSession, source_dir: str, target: str) -> DataFr
     out, ck = _paths(target)
     run_upserts(call_counts(read_arrivals(spark, source_dir, "call_log")), out, ck, ["call_date", "call_type"],
                 "call_date")
-    return spark.read.parquet(out).select("call_date", "call_type", "calls", "attempts", "contacts", "rpcs",
+    return read_stored(spark, out).select("call_date", "call_type", "calls", "attempts", "contacts", "rpcs",
                                           "unmatched")
 
 
@@ -124,14 +124,14 @@ def run_payment_totals(spark: SparkSession, source_dir: str, target: str) -> Dat
     out, ck = _paths(target)
     run_upserts(payment_totals(read_arrivals(spark, source_dir, "loan_transactions")), out, ck,
                 ["account", "report_month"], "report_month")
-    return spark.read.parquet(out).select("account", "report_month", "paid", "reversed", "late_fees", "rows")
+    return read_stored(spark, out).select("account", "report_month", "paid", "reversed", "late_fees", "rows")
 
 
 def run_agent_effort(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
     out, ck = _paths(target)
     s = agent_effort(read_arrivals(spark, source_dir, "call_log")).withColumn("_day", F.to_date("hour"))
     run_upserts(s, out, ck, ["agent_id", "hour"], "_day")
-    return spark.read.parquet(out).select("agent_id", F.col("hour").cast("timestamp_ntz"), "calls", "dials",
+    return read_stored(spark, out).select("agent_id", F.col("hour").cast("timestamp_ntz"), "calls", "dials",
                                           "contacts", "rpcs", "talk_seconds")
 
 
@@ -149,29 +149,33 @@ def run_repeat_complaints(spark: SparkSession, source_dir: str, target: str, buc
     """
     hist_path = os.path.join(target, "history")
     out, ck = _paths(target)
+    history, result = StoredTable(spark, hist_path, "_bucket"), StoredTable(spark, out, "_bucket")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         new = batch.distinct().withColumn("_bucket", _account_bucket(buckets)).persist()
         try:
-            merge_partitions(spark, new, hist_path, "_bucket")
+            merge(history, new, level=False, tidy=True)
             touched = new.select("account").distinct()
-            hist = spark.read.parquet(hist_path).join(touched, "account", "left_semi")
-            res = bucket_rows(hist.drop("_bucket")).withColumn("_bucket", _account_bucket(buckets))
-            upsert_partitions(spark, res, out, ["form_id", "received_ts", "account"], "_bucket")
+            hist = history.touched(new).join(touched, "account", "left_semi")
+            res = bucket_rows(hist.drop("_bucket")).withColumn("_bucket", _account_bucket(buckets)).persist()
+            upsert(result, res, ["form_id", "received_ts", "account"], level=False, tidy=True)
+            res.unpersist()
         finally:
             new.unpersist()
 
     q = (read_arrivals(spark, source_dir, "complaints").writeStream.foreachBatch(step)
          .option("checkpointLocation", ck).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(out).select("form_id", F.col("received_ts").cast("timestamp_ntz"), "account",
+    return read_stored(spark, out).select("form_id", F.col("received_ts").cast("timestamp_ntz"), "account",
                                           "repeat_bucket")
 
 
 def _append_stream(spark: SparkSession, stream: DataFrame, path: str, checkpoint: str, partition_col: str,
                    prepare: Callable[[DataFrame], DataFrame]) -> None:
+    table = StoredTable(spark, path, partition_col)
+
     def step(batch: DataFrame, batch_id: int) -> None:
-        merge_partitions(spark, prepare(batch).distinct(), path, partition_col)
+        merge(table, prepare(batch), level=False, tidy=True)
 
     q = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
@@ -209,11 +213,11 @@ def run_promise_followup(spark: SparkSession, calls_dir: str, payments_dir: str,
                    os.path.join(target, "_ck_calls"), "call_date", promises)
     _append_stream(spark, read_arrivals(spark, payments_dir, "loan_transactions"), pay_path,
                    os.path.join(target, "_ck_payments"), "report_date", payments)
-    prom = spark.read.parquet(prom_path) if path_exists(spark, prom_path) else None
+    prom, pay = read_stored(spark, prom_path), read_stored(spark, pay_path)
     if prom is None:
         return spark.createDataFrame([], "account bigint, call_start timestamp_ntz, call_date date, agent_id string")
-    pay = spark.read.parquet(pay_path) if path_exists(spark, pay_path) else \
-        spark.createDataFrame([], "account bigint, report_date date")
+    if pay is None:
+        pay = spark.createDataFrame([], "account bigint, report_date date")
     out = broken_promises(prom, pay, days)
     return out.select("account", F.col("call_start").cast("timestamp_ntz"), F.col("call_date").cast("date"),
                       "agent_id")

@@ -3,7 +3,8 @@ import tempfile
 
 import pytest
 
-from ledgerloom.sources.sinks import target_path
+from ledgerloom.sources.sinks import merge, target_path
+from ledgerloom.sources.stored import StoredTable, read_stored
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import ingest as I
@@ -45,7 +46,7 @@ def test_transactions_arrival_order_does_not_matter(spark, data_root, sf):
     I.ingest_transaction_batch(spark, early, b)
     cols = raw.columns + ["report_month", "is_reversal"]
     for p in (a, b):
-        assert_same(spark.read.parquet(p).select(*cols), I.INGEST_LOAN_TRANSACTIONS_SQL, base)
+        assert_same(read_stored(spark, p).select(*cols), I.INGEST_LOAN_TRANSACTIONS_SQL, base)
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
@@ -57,7 +58,7 @@ def test_load_month_panel_resume_and_reload(spark, data_root, sf):
     months = out.select("run_date").distinct().count()
     again = I.load_month_panel(spark, base, target, months_per_job=7, reload=True)
     assert_same(again, I.LOAD_MONTH_PANEL_SQL, base)
-    log = spark.read.parquet(target + "_log")
+    log = I.panel_load_log(spark, target)
     assert log.count() == months
 
 
@@ -79,9 +80,9 @@ def test_one_dominant_day_is_written_by_several_tasks(spark, tmp_path):
     before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
     try:
-        I.merge_partitions(spark, rows, f"{tmp_path}/t", "day")
+        merge(StoredTable(spark, f"{tmp_path}/t", "day"), rows)
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
-    stored = spark.read.parquet(f"{tmp_path}/t")
+    stored = read_stored(spark, f"{tmp_path}/t")
     assert stored.count() == 200_000
     assert len(stored.inputFiles()) > 1
