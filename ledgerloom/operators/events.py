@@ -197,6 +197,17 @@ def repeat_event_bucket(events: DataFrame, history: DataFrame, keys: Sequence[st
     return out.withColumn("repeat_bucket", F.coalesce(bucket, F.lit(0)).cast("int")).drop("_gap")
 
 
+def last_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, start: str) -> DataFrame:
+    """The last row per key by ``order``, with ``start``: the first column of
+    ``order`` in the row that began the unbroken run of equal ``value`` ending
+    there.  Null equals null.  Rows need no regular distance in time."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    begins = F.lag(F.struct(value)).over(w).isNull() | ~F.lag(value).over(w).eqNullSafe(F.col(value))
+    out = df.withColumn("_begin", F.when(begins, F.col(order[0]))).withColumn("_later", F.lead(F.lit(True)).over(w))
+    out = out.withColumn(start, F.last("_begin", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return out.where(F.col("_later").isNull()).drop("_begin", "_later")
+
+
 def late_month_shift(df: DataFrame, key: str, date: str, days: int = 7) -> DataFrame:
     """Flag dates in the last ``days`` of a month and move them to the next
     month when the key already has an earlier date on or after the month's

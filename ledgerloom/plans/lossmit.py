@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import lit_date
 from ledgerloom.functions.text import eq_blind
+from ledgerloom.operators.events import last_runs
 from ledgerloom.operators.panel import snapshot_at
 from ledgerloom.plans.common import deal_attributes
 from ledgerloom.sources.tables import Tables
@@ -31,6 +32,21 @@ def lossmit_current_status(spark: SparkSession, base_dir: str, as_of: dt.date =
                        F.datediff(lit_date(as_of), F.col("_m.app_start_date")).alias("days_open"))
 
 
+AGE_BANDS = {"days_0_30": (0, 30), "days_31_60": (31, 60), "days_61_90": (61, 90), "days_over_90": (91, 1 << 30)}
+
+
+def lossmit_pipeline_aging(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2023, 12, 29)) -> DataFrame:
+    """Applications per status and active flag at ``as_of``, by how long they
+    have had that status without a break."""
+    a = Tables(spark, base_dir).lossmit_apps.where(F.col("status_date") <= lit_date(as_of))
+    a = a.select("application_id", "deal_id", "status_date", "package_status", "active_flag").distinct()
+    last = last_runs(a, ["application_id"], ["status_date", "deal_id"], "package_status", "_since")
+    days = F.datediff(lit_date(as_of), "_since")
+    return last.groupBy("package_status", "active_flag").agg(
+        F.count("*").alias("applications"), *(F.count_if(days.between(*band)).alias(name) for name, band in AGE_BANDS.items()),
+        F.max(days).alias("longest_days"))
+
+
 def denial_reason_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account: its latest application and the reason on that
     application's latest sent denial ('Unknown' when there is none or
@@ -81,3 +97,17 @@ select d.account, d.run_date, d.investor_code, d.close_code, d.overall_mba, d.pr
 from loan_daily d left join deal_names n on n.investor_number = d.investor_code
 where d.run_date = (select max(run_date) from loan_daily)
 """
+
+LOSSMIT_PIPELINE_AGING_SQL = """
+with a as (select *, row_number() over (partition by application_id order by status_date desc, deal_id desc) as back
+           from (select distinct * from lossmit_apps where status_date <= date '2023-12-29')),
+l as (select * from a where back = 1),
+s as (select l.application_id, l.package_status, l.active_flag, date '2023-12-29' - (
+        select min(r.status_date) from a r where r.application_id = l.application_id and r.back < coalesce(
+          (select min(x.back) from a x where x.application_id = l.application_id and x.package_status is distinct from l.package_status), 1000000)) as days
+      from l)
+select package_status, active_flag, count(*) as applications, count(*) filter (where days <= 30) as days_0_30,
+  count(*) filter (where days between 31 and 60) as days_31_60, count(*) filter (where days between 61 and 90) as days_61_90,
+  count(*) filter (where days > 90) as days_over_90, cast(max(days) as int) as longest_days
+from s group by all
+"""

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import add_month_ends, lit_date, month_index
+from ledgerloom.functions.dates import add_month_ends, lit_date, month_diff, month_index
 from ledgerloom.operators.events import late_month_shift, slot_pivot
-from ledgerloom.plans.common import money, FUNNEL_PAYMENT_CODES, RECOVERY_CODES, REVERSAL_CODES
+from ledgerloom.operators.panel import snapshot_at
+from ledgerloom.plans.common import money, ACTIVE_CODES, FUNNEL_PAYMENT_CODES, RECOVERY_CODES, REVERSAL_CODES
 from ledgerloom.sources.tables import Tables
 
 
@@ -43,6 +44,22 @@ def late_month_payment_shift(spark: SparkSession, base_dir: str, days: int = 7)
     return out.select("account", "report_date", "late", "shifted", "effective_month")
 
 
+LEGAL_STATES = ("Bankruptcy", "Foreclosure", "REO")
+
+
+def forbearance_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loans one to three payments behind at the latest daily snapshot that paid
+    in each of the three months before it; a payment late in a month can count
+    for the next."""
+    t = Tables(spark, base_dir)
+    loans = snapshot_at(t.loan_daily, "run_date").where(
+        F.col("close_code").isin(*ACTIVE_CODES) & F.col("mba_payments_due").between(1, 3) & ~F.col("overall_mba").isin(*LEGAL_STATES))
+    back = month_diff("effective_month", t.loan_daily.agg(F.max("run_date")).scalar())
+    slots = slot_pivot(late_month_payment_shift(spark, base_dir), "account", back, "report_date", [3, 2, 1], "pay_")
+    return loans.select("account", "mba_payments_due", "overall_mba", "principal_balance").distinct().join(
+        slots.dropna(subset=["pay_1", "pay_2", "pay_3"]), "account")
+
+
 def payment_slot_pivot(spark: SparkSession, base_dir: str, start_month: dt.date = dt.date(2023, 9, 1)) -> DataFrame:
     """Latest payment date in each of three months from ``start_month``, per
     account, side by side, and whether all three months have one."""
@@ -89,3 +106,14 @@ select account, max(report_date) filter (where month(report_date) = 9) as pay_1,
   count(distinct month(report_date)) = 3 as all_three
 from p group by account
 """
+
+FORBEARANCE_CANDIDATES_SQL = f"""
+with p as ({LATE_MONTH_PAYMENT_SHIFT_SQL}), s as (select max(run_date) as s from loan_daily),
+q as (select account, max(report_date) filter (where effective_month = last_day(s - interval 3 month)) as pay_1,
+        max(report_date) filter (where effective_month = last_day(s - interval 2 month)) as pay_2,
+        max(report_date) filter (where effective_month = last_day(s - interval 1 month)) as pay_3 from p, s group by account)
+select distinct d.account, d.mba_payments_due, d.overall_mba, d.principal_balance, pay_1, pay_2, pay_3
+from loan_daily d join s on d.run_date = s.s join q on q.account = d.account
+where close_code in (1, 6) and mba_payments_due between 1 and 3 and overall_mba not in ('Bankruptcy', 'Foreclosure', 'REO')
+  and pay_1 is not null and pay_2 is not null and pay_3 is not null
+"""

@@ -97,14 +97,13 @@ def latest_liquidation(spark: SparkSession, base_dir: str, start: dt.date = dt.d
                     "prin_bal")
 
 
-def recovery_vintage_report(spark: SparkSession, base_dir: str, codes: Sequence[str] = RECOVERY_CODES) -> DataFrame:
-    """Recovery vintage curves per charge-off cohort month and months since
-    charge-off: members, entry balance, prior-month balance, payments and
-    liquidation balance.  Each entry is a member that follows the account's
-    later panel rows, so a re-entering account counts once per entry."""
-    t = Tables(spark, base_dir)
-    entries = charge_off_entry_rows(t).select("account", F.col("run_date").alias("cohort"),
-                                              F.col("principal_balance").alias("entry_balance"))
+def vintage_months(t: Tables, codes: Sequence[str] = RECOVERY_CODES, once: bool = False) -> DataFrame:
+    """Each charge-off entry with every later panel row of its account: labels
+    and balance at entry, and the month's amounts.  With ``once``, equal
+    transaction rows count once."""
+    entries = charge_off_entry_rows(t).select(
+        "account", F.col("run_date").alias("cohort"), F.col("principal_balance").alias("entry_balance"),
+        charge_off_source("serv_begin_date", "run_date").alias("source"), loan_type().alias("loan_type"))
     entries = exclude_ever_coded(entries, t.loan_month, "account", "investor_code", BAD_INVESTOR_CODES, "run_date",
                                  BAD_CODES_SINCE)
     p = t.loan_month.select("account", "run_date", "principal_balance").join(entries.select("account"), "account", "left_semi")
@@ -115,6 +114,7 @@ def recovery_vintage_report(spark: SparkSession, base_dir: str, codes: Sequence[
     i, pr = F.col("int_activity"), F.col("prin_activity")
     tx = t.loan_transactions.where(F.col("tran_code").isin(*codes)
                                    & ((F.coalesce(i, F.lit(0)) != 0) | (F.coalesce(pr, F.lit(0)) != 0)))
+    tx = tx.distinct() if once else tx
     daily = tx.groupBy("account", "tran_date").agg(F.sum(i).alias("_int"), F.sum(pr).alias("_prin"),
                                                    F.sum(payment_amount()).alias("_tot"))
     daily = daily.withColumn("_mi", month_index("tran_date"))
@@ -126,13 +126,27 @@ def recovery_vintage_report(spark: SparkSession, base_dir: str, codes: Sequence[
     liq = latest_liquidations(t.liquidations).select("account", F.last_day("liq_date").alias("run_date"),
                                                       F.col("prin_bal").alias("liquidation_balance"))
     m = members.join(paid, ["account", "cohort", "run_date"], "left").join(liq, ["account", "run_date"], "left")
-    m = m.withColumn("months_since", month_diff("cohort", "run_date").cast("int"))
-    dec = "decimal(28,2)"
-    return m.groupBy("cohort", "months_since").agg(
-        F.count(F.lit(1)).alias("members"), F.sum("entry_balance").cast(dec).alias("entry_balance"),
-        F.sum("balance_prior").cast(dec).alias("balance_prior"), F.sum("interest_paid").cast(dec).alias("interest_paid"),
-        F.sum("principal_paid").cast(dec).alias("principal_paid"), F.sum("total_paid").cast(dec).alias("total_paid"),
-        F.sum("liquidation_balance").cast(dec).alias("liquidation_balance"))
+    return m.withColumn("months_since", month_diff("cohort", "run_date").cast("int"))
+
+
+VINTAGE_AMOUNTS = ("entry_balance", "balance_prior", "interest_paid", "principal_paid", "total_paid", "liquidation_balance")
+
+
+def recovery_vintage_report(spark: SparkSession, base_dir: str, codes: Sequence[str] = RECOVERY_CODES) -> DataFrame:
+    """Recovery vintage curves per charge-off cohort month and months since
+    charge-off: members, entry balance, prior-month balance, payments and
+    liquidation balance.  Each entry is a member that follows the account's
+    later panel rows, so a re-entering account counts once per entry."""
+    return vintage_months(Tables(spark, base_dir), codes).groupBy("cohort", "months_since").agg(
+        F.count(F.lit(1)).alias("members"), *(F.sum(x).cast("decimal(28,2)").alias(x) for x in VINTAGE_AMOUNTS))
+
+
+def recovery_vintage_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The vintage curves split by where the loan was charged off, before it was
+    acquired or in servicing, and by loan type, both as of the entry."""
+    m = vintage_months(Tables(spark, base_dir), once=True).withColumn("loan_type", F.coalesce("loan_type", F.lit("error")))
+    return m.groupBy("cohort", "months_since", "source", "loan_type").agg(
+        F.count("*").alias("members"), *(F.sum(F.coalesce(x, F.lit(0))).cast("decimal(28,2)").alias(x) for x in VINTAGE_AMOUNTS))
 
 
 def cumulative_recovery_curve(spark: SparkSession, base_dir: str,
@@ -253,3 +267,24 @@ select cohort, cast(k as int) as months_since, count(*) as entries, sum(entry_ba
   case when sum(entry_balance) <> 0 then sum(cum)::double / sum(entry_balance)::double end as recovery_rate
 from c group by all
 """
+
+RECOVERY_VINTAGE_BY_SOURCE_SQL = "with " + _CO_PANEL + """,
+e as (select a.account, a.run_date as cohort, a.mi as cmi, a.principal_balance as entry_balance,
+        case when a.serv_begin_date is null then 'no data' when a.run_date - a.serv_begin_date <= 30 then 'acquired' else 'organic' end as source,
+        case when a.lien_position in (1, 2) then 'Secured' when a.lien_position >= 3 then 'Unsecured' else 'error' end as loan_type
+      from p a where a.inpop and not exists (select 1 from p b where b.account = a.account and b.mi = a.mi - 1 and b.inpop)
+        and a.account not in (select account from loan_month where investor_code in (951, 952) and run_date >= date '2021-01-31')),
+tx as (select * from (select distinct * from loan_transactions) where tran_code in ('AP','PA','PR','PT','RP','SR','SRA','SWA','SWP','CWA','CWP',
+         'GP','RRN','PF','SPO','FC','RCA','SDI')),
+m as (select e.*, h.run_date, h.mi - e.cmi as months_since,
+        (select sum(principal_balance) from p x where x.account = e.account and x.mi = h.mi - 1) as balance_prior,
+        (select sum(int_activity) from tx where tx.account = e.account and last_day(tran_date) = h.run_date and tran_date >= e.cohort) as i,
+        (select sum(prin_activity) from tx where tx.account = e.account and last_day(tran_date) = h.run_date and tran_date >= e.cohort) as pr,
+        (select arg_max(case when last_day(liq_date) = h.run_date then coalesce(prin_bal, 0) else 0 end, record_id) from liquidations l where l.account = e.account
+           and liq_type not in ('Loss Correction', 'Loss Corrections', 'Charge Off')) as liq
+      from e join p h on h.account = e.account and h.run_date >= e.cohort)
+select cohort, cast(months_since as int) as months_since, source, loan_type, count(*) as members, sum(coalesce(entry_balance, 0)) as entry_balance,
+  sum(coalesce(balance_prior, 0)) as balance_prior, sum(coalesce(i, 0)) as interest_paid, sum(coalesce(pr, 0)) as principal_paid,
+  sum(coalesce(i, 0) + coalesce(pr, 0)) as total_paid, sum(coalesce(liq, 0)) as liquidation_balance
+from m group by all
+"""

@@ -19,8 +19,8 @@ from ledgerloom.functions.dates import lit_date, month_diff
 from ledgerloom.functions.finance import amortized_payment as payment_expr
 from ledgerloom.functions.rules import overwrite_rules
 from ledgerloom.functions.text import eq_blind, fold
-from ledgerloom.operators.panel import snapshot_at
-from ledgerloom.plans.common import ACTIVE_CODES, performing_deals
+from ledgerloom.operators.panel import distinct_panel, lookback_count, month_streak, snapshot_at
+from ledgerloom.plans.common import ACTIVE_CODES, is_current, performing_deals
 from ledgerloom.sources.tables import Tables
 
 
@@ -106,6 +106,33 @@ def refi_candidates_report(spark: SparkSession, base_dir: str, scoring_date: dt.
     return out.orderBy(F.desc("principal_balance"), F.asc("account"))
 
 
+def refi_offer_list(spark: SparkSession, base_dir: str, months: int = 12) -> DataFrame:
+    """Refinance candidates whose payment would fall and who are current, with
+    months current in a row and months 90 or more days late, largest balance first.
+
+    History ends at the month end before the scoring date; earlier rows count
+    only while the loan was active."""
+    t = Tables(spark, base_dir)
+    last = t.loan_daily.agg(F.last_day(F.add_months(F.max("run_date"), -1))).scalar()
+    rows = t.loan_month.select("account", "run_date", "close_code", "mba_payments_due")
+    rows = rows.where((F.col("run_date") <= last) & (F.col("run_date") > F.last_day(F.add_months(last, -months))))
+    rows = distinct_panel(rows.where((F.col("run_date") == last) | F.col("close_code").isin(*ACTIVE_CODES)))
+    rows = month_streak(rows, "account", "run_date", is_current(), months, "consecutive_current")
+    rows = lookback_count(rows, "account", "run_date", F.col("mba_payments_due") >= 3, months, "months_90_late")
+    history = rows.where((F.col("run_date") == last) & (F.col("consecutive_current") >= 1)).select("account", "consecutive_current", "months_90_late")
+    out = refi_candidates_report(spark, base_dir).where("payment_change < 0").join(history, "account")
+    return out.select("account", "principal_balance", "proposed_term", "interest_type", "proposed_rate", "refi_total", "implied_payment",
+                      "payment_change", "fico", "consecutive_current", "months_90_late").orderBy(F.desc("principal_balance"), "account")
+
+
+def refi_candidates_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refinance candidates per state: loans and balance, and those whose payment would fall."""
+    saves, balance = F.col("payment_change") < 0, F.col("principal_balance")
+    total = lambda x, name: F.sum(F.coalesce(x, F.lit(0))).cast("decimal(28,2)").alias(name)
+    return refi_candidates_report(spark, base_dir).groupBy(F.upper(F.trim("prop_state")).alias("prop_state")).agg(
+        F.count("*").alias("candidates"), total(balance, "balance"), F.count_if(saves).alias("saving_loans"), total(F.when(saves, balance), "saving_balance"))
+
+
 def refi_payment_screen(spark: SparkSession, base_dir: str, rates: MarketRates = MarketRates()) -> DataFrame:
     """All first-lien active loans whose refinanced payment would be lower."""
     t = Tables(spark, base_dir)
@@ -204,3 +231,21 @@ p as (select account, cast(n as int) as remaining_months, pi_constant,
           ::decimal(18,2) as payment from b)
 select account, remaining_months, payment, payment - pi_constant as diff from p
 """
+
+REFI_OFFER_LIST_SQL = f"""
+with c as ({REFI_CANDIDATES_REPORT_SQL}),
+h as (select date_trunc('month', max(run_date))::date - 1 as last from loan_daily),
+m as (select distinct account, close_code, mba_payments_due as due, datediff('month', run_date, last) as back
+      from loan_month, h where run_date <= last and datediff('month', run_date, last) < 12 and (run_date = last or close_code in (1, 6))),
+a as (select account, bool_or(back = 0) as present, count(*) filter (where due >= 3) as late,
+        list(back order by back) filter (where due < 1) as ok from m group by account)
+select c.account, principal_balance, proposed_term, interest_type, proposed_rate, refi_total, implied_payment, payment_change, fico,
+  cast(len(list_filter(ok, lambda x, i: x = i - 1)) as int) as consecutive_current, cast(late as int) as months_90_late
+from c join a on a.account = c.account where present and payment_change < 0 and ok[1] = 0
+"""
+
+REFI_CANDIDATES_BY_STATE_SQL = f"""
+select upper(trim(prop_state)) as prop_state, count(*) as candidates, coalesce(sum(principal_balance), 0) as balance,
+  count(*) filter (where payment_change < 0) as saving_loans, coalesce(sum(principal_balance) filter (where payment_change < 0), 0) as saving_balance
+from ({REFI_CANDIDATES_REPORT_SQL}) group by all
+"""

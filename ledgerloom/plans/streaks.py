@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import add_month_ends, lit_date, month_diff, month_index
@@ -23,7 +23,7 @@ from ledgerloom.sources.stored import StoredTable
 from ledgerloom.sources.tables import Tables
 
 
-def clean_month_streak(panel: DataFrame, open_codes: Sequence[int] = OPEN_CODES, cap: int = 12,
+def clean_month_streak(panel: DataFrame, open_codes: Sequence[int] = OPEN_CODES, cap: int | None = 12,
                        name: str = "streak") -> DataFrame:
     """Streak of open-and-current month ends on a distinct panel."""
     flag = F.col("close_code").isin(*open_codes) & is_current()
@@ -76,8 +76,22 @@ def roll_rate_report(spark: SparkSession, base_dir: str, report_month: dt.date =
     panel = distinct_panel(lm)
     s = clean_month_streak(panel, open_codes, cap, "consecutive_current")
     s = next_month_row(s, "account", "run_date", ["mba_payments_due"])
-    base = s.where((F.col("run_date") >= first_report) & (F.col("run_date") <= r)
-                   & (F.col("consecutive_current") >= 1))
+    return _roll_counts(t, s.where((F.col("run_date") >= first_report) & (F.col("run_date") <= r)), r, deal_levels, excluded_investors)
+
+
+def roll_rate_report_36(spark: SparkSession, base_dir: str, deal_levels: Sequence[str] = ("NORTHWIND_S1", "NORTHWIND_PRIME"),
+                        open_codes: Sequence[int] = OPEN_CODES) -> DataFrame:
+    """The roll-rate report with the long look-back: every month end of the
+    panel, and streaks counted back over the whole panel without a cap."""
+    t = Tables(spark, base_dir)
+    lm = t.loan_month.select("account", "run_date", "investor_code", "close_code", "mba_payments_due")
+    s = next_month_row(clean_month_streak(distinct_panel(lm), open_codes, None, "consecutive_current"), "account", "run_date", ["mba_payments_due"])
+    return _roll_counts(t, s, t.loan_month.agg(F.max("run_date")).scalar(), deal_levels, ())
+
+
+def _roll_counts(t: Tables, s: DataFrame, r: Column, deal_levels: Sequence[str], excluded_investors: Sequence[int]) -> DataFrame:
+    """Accounts per month and streak, how many are current a month later, and for month ``r`` in the latest daily snapshot."""
+    base = s.where(F.col("consecutive_current") >= 1)
     deals = performing_deals(t.deal_names.where(F.col("deal_level_name").isin(*deal_levels)))
     if excluded_investors:
         deals = deals.where(~F.col("investor_code").isin(*excluded_investors))
@@ -257,3 +271,15 @@ select distinct account, run_date,
   (year(run_date)*12+month(run_date)) - (year(serv_begin_date)*12+month(serv_begin_date)) > 2 as seasoned
 from loan_month
 """
+
+ROLL_RATE_REPORT_36_SQL = """
+with m as (select distinct account, run_date, investor_code, close_code, mba_payments_due, year(run_date)*12+month(run_date) as mi from loan_month),
+q as (select *, mi - row_number() over (partition by account order by mi) as run from m where close_code in (1, 6, 9) and mba_payments_due < 1),
+s as (select *, row_number() over (partition by account, run order by mi) as cc from q),
+latest as (select distinct account from loan_daily where run_date = (select max(run_date) from loan_daily) and mba_payments_due < 1)
+select s.run_date, cast(s.cc as int) as consecutive_current, count(*) as beg_count, count(*) filter (where n.mba_payments_due < 1) as roll_count,
+  count(*) filter (where s.run_date = (select max(run_date) from m) and l.account is not null) as curr_month_roll_count
+from s join deal_names d on d.investor_number = s.investor_code left join m n on n.account = s.account and n.mi = s.mi + 1
+left join latest l on l.account = s.account
+where d.category not in ('DEFICIENCY', 'CHARGE-OFF') and d.deal_level_name in ('NORTHWIND_S1', 'NORTHWIND_PRIME') group by all
+"""
