@@ -90,6 +90,13 @@ def add_chunks(rows: pa.Table) -> pa.Table:
     return pa.table(out)
 
 
+def own_counts(texts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """How often each key stands in its own text, for keys with the number of their text."""
+    codes = texts * (int(keys.max(initial=0)) + 1) + keys
+    _, at, n = np.unique(codes, return_inverse=True, return_counts=True)
+    return n[at]
+
+
 def score_chunk(rows: pa.Table, sums: pa.Table) -> pa.Table:
     texts = hashed_texts(rows)
     keys, _ = different([x for words, pairs, _, _ in texts for x in (words, pairs)])
@@ -97,11 +104,18 @@ def score_chunk(rows: pa.Table, sums: pa.Table) -> pa.Table:
     counts = np.stack([np.concatenate(unpacked(sums[name])) for name in MODELS])
     n_words = np.array([[sum(sums[f"{name}_words"].to_pylist())] for name in MODELS])
     vocabulary = sum(sums["vocabulary"].to_pylist())
-    sizes, losses = [np.zeros(0, np.int64)], [np.zeros((2, 0))]
+    sizes, losses, done = [np.zeros(0, np.int64)], [np.zeros((2, 0))], 0
+    chosen = rows["is_target"].to_numpy().astype(bool)
     for words, pairs, first, starts in texts:
-        at = np.searchsorted(keys, words)
-        alone = (counts[:, at] + 1) / (n_words + vocabulary)
-        after = np.where(first, 0, counts[:, np.searchsorted(keys, pairs)] / np.maximum(1, counts[:, np.r_[at[:1], at[:-1]]]))
+        text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+        at, pair_at = np.searchsorted(keys, words), np.searchsorted(keys, pairs)
+        # A text is in the background, and maybe in the target; neither may know it.
+        inside = np.stack([chosen[done + text], np.ones(len(text), bool)])
+        done += len(starts) - 1
+        single = counts[:, at] - inside * own_counts(text, at)
+        alone = (single + 1) / (n_words - inside * np.diff(starts)[text] + vocabulary)
+        before = np.c_[single[:, :1], single[:, :-1]]
+        after = np.where(first, 0, (counts[:, pair_at] - inside * own_counts(text, pair_at)) / np.maximum(1, before))
         total = np.cumsum(np.c_[np.zeros(2), -np.log(PAIR_SHARE * after + (1 - PAIR_SHARE) * alone)], axis=1)
         sizes.append(np.diff(starts))
         losses.append((total[:, starts[1:]] - total[:, starts[:-1]]) / np.maximum(1, sizes[-1]))
@@ -114,6 +128,8 @@ def score_documents(docs: DataFrame, is_target: str = "is_target") -> DataFrame:
     """doc_id, n_words, target_loss, background_loss (nats per word) and score, their difference.
 
     ``docs`` has doc_id, text and a boolean that marks the target (null: no).
+    Each text is left out of both models before it is scored, so the score says
+    what the rest of the target has in common with it.
     A text without words has null losses and score.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -80,8 +80,10 @@ def mix(docs: DataFrame, size: str = "size", source: str = "source", key: str =
     ``weights`` by source default to 3, 1, 2, repeating; ``share`` is the
     mix's size against all sources; ``epochs`` limits a source. Sizes are not
     null. Rows with equal ``key`` are chosen together. The same rows and seed
-    give the same mix in any order and partitioning.
+    give the same mix in any order and partitioning. Columns that already have
+    the names of the new ones are replaced.
     """
+    docs = docs.drop("source_size", "target", "repeats")
     spark = docs.sparkSession
     step = F.shiftrightunsigned("_hash", 54).cast("int")
     rows = docs.withColumn("_hash", F.xxhash64(F.lit(seed), F.col(key))).withColumn("_step", step)

@@ -239,7 +239,14 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near copies of an earlier one: of each class, the smallest doc_id stays."""
+    """The documents without near copies of an earlier one: of each class, the smallest doc_id stays.
+
+    Where ids repeat or are null, rows are told apart by a number of their own, and one row of each class stays.
+    """
+    n_rows, n_ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if n_rows != n_ids:
+        numbered = stored(docs.select(F.struct("*").alias("doc"), "text", F.monotonically_increasing_id().alias("doc_id")))
+        return keep_one_of_each(numbered, n, percent).select("doc.*")
     classes = similar_documents(docs.select("doc_id", "text"), n, percent)
     extra = classes.where("component_id < doc_id").select("doc_id").distinct()
     return with_ids(docs, extra, "doc_id", "left_anti")

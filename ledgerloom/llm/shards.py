@@ -22,8 +22,8 @@ from pyspark.sql import Window as W
 
 from ledgerloom.llm.words import documents
 
-PARTITIONS = 1 << 16  # what the driver sees of the corpus: at most one row for each
-HEAVY = 0.01  # of a shard's bytes: larger partitions are dealt out first
+PARTITIONS, PER_SHARD = 1 << 16, 256  # what the driver sees of the corpus: at most one row for each partition, of so many in all and for each shard
+HEAVY, UNUSUAL = 0.01, 8  # partitions with more than this share of a shard's bytes, and so many times the mean, are dealt out first
 SLICE_ROWS = 200_000  # rows of a shard that are numbered in one task
 
 
@@ -37,7 +37,7 @@ def level(filled: np.ndarray, amount: float) -> np.ndarray:
 def cut(sizes: np.ndarray, n_shards: int) -> np.ndarray:
     """The shard of each partition, given the partitions' bytes in order."""
     shards, filled = np.zeros(len(sizes), int), [(0.0, i) for i in range(n_shards)]
-    heavy = np.flatnonzero(sizes > HEAVY * sizes.sum() / n_shards)
+    heavy = np.flatnonzero(sizes > max(HEAVY * sizes.sum() / n_shards, UNUSUAL * sizes.mean()))
     for i in heavy[np.argsort(-sizes[heavy], kind="stable")]:
         size, shard = heapq.heappop(filled)
         shards[i] = shard
@@ -58,7 +58,7 @@ def assign_shards(docs: DataFrame, size: Column, group: Column, order: str, n_sh
     empty table stays empty.
     """
     spark = docs.sparkSession
-    rows = docs.withColumn("_part", F.pmod(F.xxhash64(group), F.lit(PARTITIONS)).cast("int"))
+    rows = docs.withColumn("_part", F.pmod(F.xxhash64(group), F.lit(max(PARTITIONS, PER_SHARD * n_shards))).cast("int"))
     totals = rows.groupBy("_part").agg(
         F.coalesce(F.sum(size), F.lit(0)).cast("double").alias("size"), F.count("*").alias("n")).toPandas().sort_values("_part")
     shards = cut(totals["size"].to_numpy(), n_shards) if len(totals) else np.zeros(0, int)
@@ -92,5 +92,7 @@ def document_shards(spark: SparkSession, base_dir: str, n_shards: int = 16) -> D
 
 
 def shard_documents(docs: DataFrame, n_shards: int) -> DataFrame:
-    """Add shard and slot to documents, equal texts together; shards have nearly equal bytes."""
-    return assign_shards(docs, text_bytes(), F.coalesce(F.col("text"), F.lit("")), "doc_id", n_shards)
+    """Add shard and slot to documents, equal texts together; shards have nearly equal bytes. Columns of these names are replaced."""
+    own = F.struct(*[c for c in docs.columns if c not in ("shard", "slot")]).alias("doc")
+    rows = docs.select(own, "doc_id", text_bytes().alias("size"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    return assign_shards(rows, F.col("size"), F.col("text_hash"), "doc_id", n_shards).select("doc.*", "shard", "slot")

@@ -77,8 +77,8 @@ def labelled_windows(rows: DataFrame) -> tuple[list[bytes], list[bytes]]:
 
 def calibrate(toxic: list[int], pairs: list[list[int]]) -> tuple[dict[int, tuple[float, float]], float]:
     """What each pair of lengths says, from documents with their labels and pairs: its rank, and the share of toxic
-    documents among those whose highest-ranked pair it is. Also the share among all. Rare pairs stay near that share."""
-    prior = (sum(toxic) + 0.5) / (len(toxic) + 1)
+    documents among those whose highest-ranked pair it is. Also the share among all, 0 without documents. Rare pairs stay near that share."""
+    prior = (sum(toxic) + 0.5) / (len(toxic) + 1) if toxic else 0.0
     share = lambda seen, weight: {x: (seen[x, 1] + weight * prior) / (seen[x, 0] + seen[x, 1] + weight) for x, _ in seen}
     rank = share(Counter((x, y) for y, own in zip(toxic, pairs, strict=True) for x in own), 10)
     top = share(Counter((max(own, key=rank.get), y) for y, own in zip(toxic, pairs, strict=True) if own), 2)

@@ -20,13 +20,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript)\b[^>]*>.*?(?:</\1\s*>|$)", re.S | re.I)
+HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript)\b[^>]*(?:>|$).*?(?:</\1\s*>|$)", re.S | re.I)
 HEAD = re.compile(r"<head\b.*?(?:</head\s*>|(?=<body\b)|$)", re.S | re.I)
-BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
-TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
-LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*(?:>|$)", re.I)
+TAG = re.compile(r"<[!/?a-zA-Z][^>]*(?:>|$)")  # what begins a tag belongs to it up to the end, so no part of a page is read twice
+NAMED = re.compile(r"<(title|html|a)\b[^>]*(?:>|$)", re.I)
+TITLE_END = re.compile(r"</title", re.I)
+LANGUAGE = re.compile(r"""\blang\s*=\s*["']?([\w-]+)""", re.I)
+ADDRESS = re.compile(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Headers that every record has of its own, or that describe the block of the source only.
 OWN = {"warc-type", "warc-record-id", "warc-refers-to", "warc-refers-to-target-uri", "warc-refers-to-date", "warc-target-uri", "warc-date", "warc-source-payload-digest",
@@ -46,6 +47,21 @@ def plain_text(page: str) -> str:
     return "\n".join(line for line in map(one_line, html.unescape(shown).split("\n")) if line)
 
 
+def described(page: str) -> tuple[str | None, str | None, list[str]]:
+    """Title, language and link addresses, from the page's tags in one pass."""
+    title, language, links = None, None, []
+    for tag in NAMED.finditer(page):
+        name = tag[1].lower()
+        if name == "a" and (link := ADDRESS.search(tag[0])):
+            links.append(html.unescape(next(filter(None, link.groups()), "")))
+        elif name == "html" and language is None and (found := LANGUAGE.search(tag[0])):
+            language = found[1]
+        elif name == "title" and title is None:
+            end = TITLE_END.search(page, tag.end())
+            title = html.unescape(page[tag.end() : end.start()]) if end else ""
+    return title or None, language, links
+
+
 def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
@@ -71,13 +87,13 @@ def derive(record_id: str | None, uri: str | None, date: str | None, http_header
     source = payload_digest or stated or digest(page.encode("utf-8", "replace"))
     carried = "".join(f"{line}\r\n" for name, line in named if name not in OWN)
     shown = HIDDEN.sub("", page)
-    title, language = TITLE.search(shown), LANGUAGE.search(shown)
-    links = dict.fromkeys(join_address(uri, html.unescape(next(filter(None, m.groups()), ""))) for m in LINK.finditer(shown))
-    described = fields([("title", html.unescape(title[1]) if title else None), ("language", language[1] if language else None)]
-                       + [("http-header", line) for line in (http_headers or "").splitlines()] + [("outlink", f"{link} L a/@href") for link in links])
-    described += "".join(f"warc-header: {line}\r\n" for line in given)
+    title, language, links = described(shown)
+    links = dict.fromkeys(join_address(uri, link) for link in links)
+    about = fields([("title", title), ("language", language)]
+                   + [("http-header", line) for line in (http_headers or "").splitlines()] + [("outlink", f"{link} L a/@href") for link in links])
+    about += "".join(f"warc-header: {line}\r\n" for line in given)
     out = []
-    for kind, content_type, block in (("metadata", "application/warc-fields", described), ("conversion", "text/plain; charset=utf-8", plain_text(page))):
+    for kind, content_type, block in (("metadata", "application/warc-fields", about), ("conversion", "text/plain; charset=utf-8", plain_text(page))):
         body = block.encode("utf-8", "replace")
         own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_id} {uri} {date} {source} {kind}')}>"
         headers = "WARC/1.1\r\n" + fields([

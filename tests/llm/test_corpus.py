@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -174,8 +175,11 @@ def test_scores_count_every_word_and_pair(spark, monkeypatch):
     for name, part in (("target_loss", texts[::3]), ("background_loss", texts)):
         words, pairs = Counter(w for x in part for w in x), Counter(p for x in part for p in zip(x, x[1:]))
         for i, x in enumerate(texts):
-            after = [0, *(pairs[a, b] / max(1, words[a]) for a, b in zip(x, x[1:]))]
-            loss = -np.mean([np.log(0.5 * p + 0.5 * (words[w] + 1) / (words.total() + vocabulary)) for p, w in zip(after, x)])
+            # Without the text itself.
+            inside = name == "background_loss" or i % 3 == 0
+            own_words, own_pairs = (Counter(x), Counter(zip(x, x[1:]))) if inside else (Counter(), Counter())
+            after = [0, *((pairs[a, b] - own_pairs[a, b]) / max(1, words[a] - own_words[a]) for a, b in zip(x, x[1:]))]
+            loss = -np.mean([np.log(0.5 * p + 0.5 * (words[w] - own_words[w] + 1) / (words.total() - own_words.total() + vocabulary)) for p, w in zip(after, x)])
             assert np.isclose(got[i][name], loss), (i, name)
 
 
@@ -228,3 +232,47 @@ def test_source_headers_and_digests_are_kept(spark):
         assert f"WARC-Source-Payload-Digest: {r.payload_digest}\r\n" in r.headers and r.headers.count("WARC-Type:") == 1
         assert ("WARC-IP-Address:  192.0.2.1\r\n" in r.headers) == (r.refers_to != "<urn:3>")
         assert ("warc-header: WARC-Block-Digest: sha1:BLOCK\r\n" in r.block) == (r.refers_to != "<urn:3>" and r.warc_type == "metadata")
+
+
+def test_shards_stay_level_at_any_number():
+    rng = np.random.default_rng(1)
+    for n_shards in (16, 700, 20_000):
+        sizes = rng.gamma(4, 1000, max(shards.PARTITIONS, shards.PER_SHARD * n_shards))
+        got = shards.cut(sizes, n_shards)
+        filled = np.bincount(got, sizes, n_shards)
+        assert (np.diff(got) >= 0).mean() > 0.999 and filled.max() < 1.05 * filled.mean() and filled.min() > 0.95 * filled.mean()
+
+
+def test_clashing_columns_are_replaced(spark, docs):
+    named = docs.withColumns({x: F.lit("old") for x in ("shard", "slot", "target", "repeats", "_part")})
+    got = shards.shard_documents(named, 4)
+    assert got.columns == [c for c in named.columns if c not in ("shard", "slot")] + ["shard", "slot"] and got.where("shard >= 0").count() == docs.count()
+    assert mixture.mix(named.where("size > 0")).where("target > 0").count() > 0
+
+
+def test_one_row_of_each_class_stays_without_good_ids(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, long), (1, long), (None, long + " more"), (None, "other text of its own words"), (2, "other text of its own words"), (None, None)]
+    got = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.columns == ["doc_id", "text"] and sorted((r.text or "")[:5] for r in got.collect()) == ["", "other", "w0 w1"]
+
+
+def test_labels_at_random_say_nothing_about_a_text(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, " ".join(f"w{x}" for x in rng.zipf(1.5, 80) if x < 5000), bool(rng.integers(0, 2))) for i in range(600)]
+    got = cross_entropy.score_documents(spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")).toPandas().set_index("doc_id").score
+    ranks, chosen = got.rank(), [i for i, _, x in rows if x]
+    auc = (ranks[chosen].sum() - len(chosen) * (len(chosen) + 1) / 2) / (len(chosen) * (len(rows) - len(chosen)))
+    assert abs(auc - 0.5) < 0.1
+
+
+def test_nothing_is_toxic_without_labels(spark, docs):
+    labelled = spark.createDataFrame([], "doc_id long, text string, toxic int")
+    assert {r.score for r in toxicity.score_toxicity(docs, labelled).collect()} == {0.0}
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<title>", "<html ", "<script ", "<div ", "<!-- ", "<a href='", "<head "])
+def test_broken_markup_is_read_once(piece):
+    began = time.perf_counter()
+    warc_derivatives.derive("<urn:1>", "http://h.example/", None, None, "<p>text</p>" + piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - began < 1
