@@ -22,7 +22,6 @@ from ledgerloom.llm.decontamination import fold
 from ledgerloom.llm.words import documents, with_ids
 
 LABELLED = 40_000  # labelled documents that a model is fitted on, at most about so many
-WINDOWS = 8_000  # windows in a dictionary, at most: about 70 KB
 REMEMBERED = 400_000  # windows whose lengths a worker remembers
 
 
@@ -39,9 +38,10 @@ class Distance:
 
     @staticmethod
     def compressor(content: list[bytes]) -> zstandard.ZstdCompressor:
-        # A window is short: search for the longest match, and write no header.
+        # A window is short: search for the longest match in the whole dictionary, and write no header.
+        log = max(17, sum(map(len, content)).bit_length())
         how = zstandard.ZstdCompressionParameters.from_level(
-            1, window_log=17, min_match=4, search_log=10, hash_log=17, chain_log=17, target_length=999, strategy=zstandard.STRATEGY_BTLAZY2,
+            1, window_log=log, min_match=4, search_log=10, hash_log=log, chain_log=log, target_length=999, strategy=zstandard.STRATEGY_BTLAZY2,
             format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_dict_id=False, write_checksum=False)
         made = zstandard.ZstdCompressionDict(b"".join(content) or b" " * 8, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         return zstandard.ZstdCompressor(dict_data=made, compression_params=how)
@@ -57,7 +57,7 @@ class Distance:
 
 
 def labelled_windows(rows: DataFrame) -> tuple[list[bytes], list[bytes]]:
-    """Of labelled rows (text, toxic), the windows for the ordinary and the toxic dictionary, the most frequent last."""
+    """Of labelled rows (text, toxic), all windows for the ordinary and the toxic dictionary, the most frequent last."""
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen = (Counter(), Counter())
@@ -70,7 +70,7 @@ def labelled_windows(rows: DataFrame) -> tuple[list[bytes], list[bytes]]:
     counts = rows.mapInPandas(each, "window binary, ordinary long, toxic long").groupBy("window").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
     # Well above what chance would give, and at least five times as frequent as in ordinary documents.
     sure = (F.col("toxic") - 2 * F.sqrt("toxic")) / n.get(1, 1) > 5 * (F.col("ordinary") + 0.5) / n.get(0, 1)
-    return tuple([bytes(row[0]) for row in x.limit(WINDOWS).collect()][::-1] for x in (
+    return tuple([bytes(row[0]) for row in x.collect()][::-1] for x in (
         counts.where("ordinary > 1").orderBy(F.desc("ordinary"), "window").select("window"),
         counts.where(sure).orderBy(F.desc("toxic"), "window").select("window")))
 
