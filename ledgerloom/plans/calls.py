@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from ledgerloom.functions.dates import calendar_covering, month_business_ends
 from ledgerloom.operators.events import as_of_last
@@ -37,6 +38,44 @@ def call_month_effort(spark: SparkSession, base_dir: str) -> DataFrame:
                       "inbound", "calls")
 
 
+CHUNK_DAYS = 28  # of an account's calls that are read together, with the days before them that matter
+
+
+def call_frequency_violations(spark: SparkSession, base_dir: str, days: int = 7, most: int = 7) -> DataFrame:
+    """Dials beyond the ``most`` allowed in ``days`` days, or made within ``days`` days after a conversation with the borrower.
+
+    The days are the dial's own and those before it. An account's calls are cut
+    into chunks of time that also hold the days before their first, so a number
+    dialed very often is spread over many tasks.
+    """
+    calls = Tables(spark, base_dir).call_log.where((F.col("account") != 0) & ((F.col("attempt") == 1) | (F.col("right_party_contact") == 1))).distinct()
+    day = F.unix_date("call_date")
+    chunk = lambda x: F.floor(x / CHUNK_DAYS)
+    calls = calls.select("account", "call_start", "agent_id", day.alias("_day"), (F.col("attempt") == 1).alias("_dial"), (F.col("right_party_contact") == 1).alias("_talk"))
+    calls = calls.withColumn("_chunk", F.explode(F.sequence(chunk(F.col("_day")), chunk(F.col("_day") + days - 1))))
+
+    key = Window.partitionBy("account", "_chunk")
+    dials = F.count_if("_dial")
+    so_far, too_old = dials.over(key.orderBy("call_start").rangeBetween(Window.unboundedPreceding, 0)), dials.over(key.orderBy("_day").rangeBetween(Window.unboundedPreceding, -days))
+    talk = F.expr("""max(if(_talk, call_start, null)) over (partition by account, _chunk order by call_start
+                     range between unbounded preceding and interval '0.000001' second preceding)""")
+    calls = calls.withColumns({"_so_far": so_far, "last_talk": talk}).withColumn("dials_7", F.col("_so_far") - too_old)
+    recent = F.unix_date(F.to_date("last_talk")) > F.col("_day") - days
+    calls = calls.where(F.col("_dial") & (F.col("_chunk") == chunk(F.col("_day")))).withColumn("last_talk", F.when(recent, F.col("last_talk")))
+    return calls.where((F.col("dials_7") > most) | F.col("last_talk").isNotNull()).select("account", "call_start", "agent_id", "dials_7", "last_talk")
+
+
+CALL_FREQUENCY_VIOLATIONS_SQL = """
+with c as (select distinct * from call_log where account <> 0),
+d as (select c.account, c.call_start, c.agent_id,
+        (select count(*) from c x where x.account = c.account and x.attempt = 1 and x.call_date between c.call_date - 6 and c.call_date and x.call_start <= c.call_start) as dials_7,
+        (select max(x.call_start) from c x where x.account = c.account and x.right_party_contact = 1 and x.call_date between c.call_date - 6 and c.call_date
+           and x.call_start < c.call_start) as last_talk
+      from c where c.attempt = 1)
+select * from d where dials_7 > 7 or last_talk is not null
+"""
+
+
 def distinct_reached_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct accounts reached by a right-party contact per call month and
     agent department ('Unknown' for unknown agents or departments)."""

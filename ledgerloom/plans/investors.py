@@ -1,4 +1,4 @@
-"""What investors ask of the month-end panel: does it agree with posted activity, and how fast do loans leave it?"""
+"""What investors ask of the month-end panel: what each loan did, what the loans still owe, whether balances agree with posted activity, and how fast loans leave."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from ledgerloom.operators.panel import distinct_panel, month_offset_value
-from ledgerloom.plans.common import CLOSED_CATEGORIES, OPEN_CODES, charge_off_codes, deal_attributes, money
+from ledgerloom.functions.dates import add_month_ends, month_diff
+from ledgerloom.operators.panel import distinct_panel, month_offset_value, snapshot_at
+from ledgerloom.plans.common import CLOSED_CATEGORIES, FUNNEL_PAYMENT_CODES, OPEN_CODES, charge_off_codes, deal_attributes, money
 from ledgerloom.sources.sinks import target_path
 from ledgerloom.sources.stored import StoredTable
 from ledgerloom.sources.tables import Tables
@@ -83,6 +84,93 @@ def prepay_default_speeds(spark: SparkSession, base_dir: str) -> DataFrame:
                       "smm", annual("smm").alias("cpr"), "mdr", annual("mdr").alias("cdr"))
 
 
+
+def contractual_cashflows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Interest and principal that each deal's open loans owe in every month until they mature, if all pay as agreed.
+
+    A level-payment schedule is proportional to its balance, so loans of one
+    deal with the same rate and months left are added up before their months
+    are written out: the schedules grow with the kinds of loans, not with loans.
+    """
+    t = Tables(spark, base_dir)
+    deals = deal_attributes(t.deal_names.where(~F.col("category").isin(*CLOSED_CATEGORIES)), "deal_level_name")
+    loans = snapshot_at(t.loan_month.select("account", "run_date", "investor_code", "close_code", "principal_balance", "note_rate"), "run_date").distinct()
+    loans = loans.where(F.col("close_code").isin(*OPEN_CODES) & (F.col("principal_balance") > 0) & F.col("note_rate").isNotNull())
+    loans = loans.join(t.loan_general.select("account", "maturity_date").distinct(), "account").withColumn("n", month_diff("run_date", "maturity_date"))
+    kinds = loans.where("n >= 1").join(deals, "investor_code").groupBy("deal_level_name", "run_date", "note_rate", "n").agg(
+        F.count("*").alias("loans"), F.sum("principal_balance").cast("double").alias("balance"))
+
+    rate = F.col("note_rate").cast("double") / 1200
+    growth = F.log1p(rate)
+    # The share of the balance that is still owed with so many payments to come.
+    owed = lambda left: F.when(rate == 0, left / F.col("n")).otherwise(F.expm1(-growth * left) / F.expm1(-growth * F.col("n")))
+    months = kinds.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("n")))).withColumn("pay_month", add_month_ends("run_date", F.col("k")))
+    left = F.col("n") - F.col("k")
+    months = months.withColumns({"opening": F.col("balance") * owed(left + 1), "closing": F.col("balance") * owed(left)})
+    return months.groupBy("deal_level_name", "pay_month").agg(
+        F.sum("loans").alias("loans"), F.sum("opening").alias("opening_balance"), F.sum(rate * F.col("opening")).alias("interest"),
+        F.sum(F.col("opening") - F.col("closing")).alias("principal"))
+
+
+def pay_character(due: str = "mba_payments_due") -> Column:
+    """A month of a pay string: payments due, 9 for nine or more, X if unknown."""
+    return F.when(F.col(due).isNull(), F.lit("X")).otherwise(F.least(F.col(due), F.lit(9)).cast("string"))
+
+
+def loan_tape(t: Tables, months: int = 12) -> DataFrame:
+    """A line for each account in the latest month of the panel, with its pay string over ``months`` months, oldest first."""
+    latest = t.loan_month.agg(F.max("run_date")).scalar()
+    back = month_diff("run_date", latest)
+    panel = t.loan_month.where(F.col("run_date") > add_month_ends(latest, F.lit(-months)))
+    # Rows of one account and month are copies, so a maximum per month is exact and is taken before the shuffle.
+    line = F.struct("investor_code", "close_code", "overall_mba", "principal_balance")
+    accounts = panel.groupBy("account").agg(F.max(F.when(back == 0, line)).alias("_line"), F.concat(*(
+        F.coalesce(F.max(F.when(back == i, pay_character())), F.lit("-")) for i in reversed(range(months)))).alias("pay_string"))
+    paid = t.loan_transactions.where(F.col("tran_code").isin(*FUNNEL_PAYMENT_CODES) & (F.col("int_activity") > 0) & (F.col("report_date") <= latest))
+    out = accounts.where(F.col("_line").isNotNull()).select("account", "_line.*", "pay_string")
+    out = out.join(deal_attributes(t.deal_names, "client_name"), "investor_code", "left").join(
+        t.loan_general.select("account", F.upper(F.rtrim("prop_state")).alias("prop_state"), "maturity_date"), "account", "left").join(
+        paid.groupBy("account").agg(F.max("report_date").alias("last_payment")), "account", "left")
+    return out.select("investor_code", "account", "client_name", "close_code", "overall_mba", "principal_balance", "prop_state", "maturity_date", "pay_string", "last_payment")
+
+
+def investor_loan_tape(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Store the latest month's loan tape, in a part for each investor, and return it.
+
+    Each month has a table of its own: a rerun replaces that month's tape as a
+    whole, and those of other months stay.
+    """
+    t = Tables(spark, base_dir)
+    month = t.loan_month.agg(F.max("run_date")).first()[0]
+    table = StoredTable(spark, target_path(spark, "investor_loan_tape", target, source=base_dir) + f"/month={month}", "investor_code")
+    table.replace(loan_tape(t), whole=True)
+    return table.read()
+
+
+CONTRACTUAL_CASHFLOWS_SQL = """
+with l as (select distinct account, run_date, investor_code, principal_balance::double as b, note_rate::double / 1200 as r from loan_month
+           where run_date = (select max(run_date) from loan_month) and close_code in (1, 6, 9) and principal_balance > 0 and note_rate is not null),
+x as (select d.deal_level_name, l.*, datediff('month', l.run_date, g.maturity_date) as n from l join loan_general g using (account)
+      join deal_names d on d.investor_number = l.investor_code and d.category not in ('DEFICIENCY', 'CHARGE-OFF') where g.maturity_date is not null),
+p as (select *, unnest(range(1, n + 1)) as k, case when r = 0 then b / n else b * r / (1 - pow(1 + r, -n)) end as pay from x where n >= 1),
+o as (select *, case when r = 0 then b - (k - 1) * pay else b * pow(1 + r, k - 1) - pay * (pow(1 + r, k - 1) - 1) / r end as owed from p)
+select deal_level_name, last_day(date_trunc('month', run_date)::date + to_months(cast(k as int))) as pay_month, count(*) as loans,
+  sum(owed) as opening_balance, sum(owed * r) as interest, sum(pay - owed * r) as principal
+from o group by all
+"""
+
+INVESTOR_LOAN_TAPE_SQL = """
+with r as (select max(run_date) as d from loan_month),
+m as (select distinct account, run_date, investor_code, close_code, overall_mba, principal_balance, mba_payments_due from loan_month),
+k as (select i, last_day(d - to_months(i)) as run_date from r, range(0, 12) t(i))
+select m.investor_code, m.account, n.client_name, m.close_code, m.overall_mba, m.principal_balance, upper(rtrim(g.prop_state)) as prop_state, g.maturity_date,
+  (select string_agg(case when h.account is null then '-' when h.mba_payments_due is null then 'X' when h.mba_payments_due > 9 then '9'
+     else h.mba_payments_due::varchar end, '' order by k.i desc) from k left join m h on h.run_date = k.run_date and h.account = m.account) as pay_string,
+  (select max(report_date) from loan_transactions t where t.account = m.account and t.report_date <= r.d and t.int_activity > 0
+     and tran_code in ('AP','GP','PA','PR','PT','RP','RRN','SR','SRA','SRL','SWA','SWP','CWA','CWP')) as last_payment
+from m join r on m.run_date = r.d left join deal_names n on n.investor_number = m.investor_code left join loan_general g on g.account = m.account
+"""
+
 PRINCIPAL_RECONCILIATION_SQL = """
 with m as (select distinct account, run_date, investor_code, principal_balance from loan_month),
 p as (select account, last_day(report_date) as run_date, sum(coalesce(prin_activity, 0)) as posted

@@ -161,6 +161,20 @@ SCHEMAS: dict[str, T.StructType] = {
         ("end_date", T.DateType()),
         ("next_due_date", T.DateType()),
     ),
+    "repayment_plans": _schema(
+        ("plan_id", T.LongType()),
+        ("account", T.LongType()),
+        ("plan_status", T.StringType()),
+        ("begin_date", T.DateType()),
+        ("installments", T.ArrayType(_schema(("due_date", T.DateType()), ("amount", MONEY)))),
+    ),
+    "property_sales": _schema(
+        ("sale_id", T.LongType()),
+        ("account", T.LongType()),
+        ("entered_date", T.DateType()),
+        ("sale_date", T.DateType()),
+        ("sale_status", T.StringType()),
+    ),
 }
 
 

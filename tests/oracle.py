@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["deal_names", "employees", "loan_general", "loan_month", "loan_daily", "call_log",
           "loan_transactions", "complaints", "activity_messages", "lossmit_apps", "liquidations",
-          "user_fields"]
+          "user_fields", "repayment_plans", "property_sales"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
