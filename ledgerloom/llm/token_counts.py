@@ -1,18 +1,17 @@
 """Token counts of whole texts under a sentencepiece vocabulary.
 
 A text splits into pre-tokens (a word with the blanks before it) that no
-vocabulary entry spans, so its count is the sum of theirs. The counts of the
-corpus's most frequent pre-tokens are broadcast as one hash table; each worker
-encodes the others as it meets them and remembers them. The tables only save
-encoding: no pre-token is shuffled to count a text, and counts don't depend on
-what the tables hold.
+vocabulary entry spans, so its count is the sum of theirs. The counts of
+frequent words are broadcast as one hash table; a vocabulary has entries for
+them, so it names them without a look at the corpus. Each worker encodes other
+pre-tokens as it meets them and remembers them from task to task. The texts are
+read once, nothing is shuffled, and counts don't depend on what the tables hold.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.words import documents
 
 SPACE = "▁"  # how the vocabulary writes a space
-FREQUENT = 50_000  # pre-tokens in the broadcast table: about 5 MB in a worker
 REMEMBERED = 400_000  # further pre-tokens that a worker remembers: about 50 MB
 
 
@@ -77,24 +75,22 @@ def read_vocabulary(path: str) -> bytes:
     return model
 
 
-def frequent_pretokens(texts: DataFrame, limit: int = FREQUENT) -> list[str]:
-    """The most frequent pre-tokens of a column of texts.
+def frequent_words(model: bytes) -> dict[str, int]:
+    """Tokens of the words that the vocabulary has an entry for, as it has one for each frequent word."""
+    lengths = Lengths(model, {})
+    entries = map(lengths.encoder.id_to_piece, range(lengths.encoder.get_piece_size()))
+    return {word: lengths[word] for word in (x[1:] for x in entries if x[:1] == SPACE) if word and SPACE not in word}
+
+
+_kept: dict[bytes, Lengths] = {}
 
-    Each task counts its own rows, drops what it saw once whenever its table
-    gets long, and hands on its ``limit`` most frequent; only those are added up.
-    """
-    def most(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.iloc[:, 0]:
-                if text:
-                    seen.update(pretokens(text))
-                    if len(seen) > 10 * limit:
-                        seen = Counter({piece: n for piece, n in seen.items() if n > 1})
-        yield pd.DataFrame(seen.most_common(limit), columns=["piece", "n"])
 
-    counts = texts.mapInPandas(most, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    return [row.piece for row in counts.orderBy(F.desc("n"), "piece").limit(limit).collect()]
+def worker_lengths(model: bytes, frequent: dict[str, int]) -> Lengths:
+    """This worker's table for a vocabulary, which it keeps from task to task; a new vocabulary replaces it."""
+    if model not in _kept:
+        _kept.clear()
+        _kept[model] = Lengths(model, frequent)
+    return _kept[model]
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
@@ -105,13 +101,11 @@ def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
     """
     spark = docs.sparkSession
     model = read_vocabulary(vocabulary)
-    empty = Lengths(model, {})
-    frequent = {piece: empty[piece] for piece in frequent_pretokens(docs.select(text))}
-    shared = spark.sparkContext.broadcast((model, frequent))
+    shared = spark.sparkContext.broadcast((model, frequent_words(model)))
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        lengths = Lengths(*shared.value)
+        lengths = worker_lengths(*shared.value)
         for texts in batches:
             yield pd.Series([lengths.count(x) for x in texts], dtype="int64")
 
