@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import os
 import re
 import zlib
 from collections import Counter
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import neighbours, phrases, resampling
+from ledgerloom.llm import mixture, neighbours, phrases, resampling, token_counts
 from ledgerloom.llm.bytewords import crc_states, joined_crcs
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -143,3 +144,21 @@ def test_a_tree_of_many_leaves_reaches_its_recall(spark, monkeypatch):
     got = {tuple(r)[::2] for r in neighbours.search(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") % 20 == 0, k=10).select("query_id", "rank", "vec_id").collect()}
     want = {(q, i) for q in range(0, 3000, 20) for _, _, i, _ in exact(rows, q, 10)}
     assert len(got) == len(want) and len(got & want) >= 0.9 * len(want)
+
+
+def test_a_mix_with_many_documents_around_the_cut_still_meets_its_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixture, "NEAR_CUT", 4)
+    monkeypatch.setattr(mixture, "MOST_NEAR", 5)
+    rows = spark.range(6000).selectExpr("id as doc_id", "if(id % 3 = 0, null, concat('s', id % 2)) as source", "id % 7 as size")
+    got = mixture.mix(rows).toPandas()
+    assert len(got) == 6000 and got["repeats"].between(0, 2).all()
+    for _, own in got.groupby("source", dropna=False):
+        assert abs((own["repeats"] * own["size"]).sum() - own["target"].iloc[0]) <= 6
+    again = mixture.mix(rows.repartition(7)).toPandas()
+    assert got.set_index("doc_id")["repeats"].to_dict() == again.set_index("doc_id")["repeats"].to_dict()
+
+
+def test_the_vocabulary_names_most_frequent_words(spark):
+    model = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    words = token_counts.frequent_words(model)
+    assert {"the", "of", "and"} <= set(words) and set(words.values()) == {1}
