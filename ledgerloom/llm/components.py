@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.sources.sinks import table_root
 
+HOT_PART = 1000  # a key with more than one in so many of all rows is hot
+
 
 def stored(df: DataFrame) -> DataFrame:
     """The table, written to the session's checkpoint folder and read from there, so that lost executors don't repeat its work."""
@@ -17,26 +19,43 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def smallest(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Every key with ``low``, its smallest value, ``high``, its largest, and ``n``, its rows."""
+    return rows.groupBy(key).agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("n"))
+
+
+def with_smallest(rows: DataFrame, least: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """The rows whose key is in ``least``, with its column low; rows of a hot key stay where they are.
+
+    A key is hot if it has more than a thousandth of ``n_rows``, so there are
+    only a few thousand hot keys at any size, which are broadcast. All other
+    keys are joined by a shuffle, in which none fills a task.
+    """
+    hot = F.col("n") * HOT_PART > n_rows
+    marked = rows.join(F.broadcast(least.where(hot).select(key, "low")), key, "left")
+    rest = marked.where("low is null").drop("low").join(least.where(~hot).select(key, "low"), key)
+    return marked.where("low is not null").unionByName(rest)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Columns node and component, the smallest node that links reach, from links with columns a and b.
 
     Each round hangs every node's larger neighbours, then every node itself,
     on its smallest neighbour, which halves long chains. The rounds end when
-    all links point at a smallest node. Minima are taken before rows are
-    shuffled, so a node with very many links is no burden.
+    all links point at a smallest node. The links of a node with very many of
+    them are spread over all tasks.
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = links.agg(F.count("*"), F.sum(F.hash("a", "b"))).first()
     while True:
-        both = links.union(links.select("b", "a"))
-        low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        up = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        up = up.union(low.where("low < a")).distinct()
-        low = up.groupBy("a").agg(F.min("b").alias("low"))
-        hung = up.join(low, "a").select(F.explode(F.array(
+        turned = links.select(F.col("b").alias("a"), F.col("a").alias("b"))
+        low = smallest(links.union(turned), "a", "b").withColumn("low", F.least("a", "low"))
+        up = with_smallest(turned, low, "a", state[0]).select(F.col("b").alias("a"), F.col("low").alias("b"))
+        up = up.union(low.where("low < a").select("a", "low")).distinct()
+        hung = with_smallest(up, smallest(up, "a", "b"), "a", state[0]).select(F.explode(F.array(
             F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("x"))
-        following = stored(hung.select("x.*").where("a <> b").distinct())
-        settled = following.agg(F.count("*"), F.sum(F.hash("a", "b"))).first() == links.agg(F.count("*"), F.sum(F.hash("a", "b"))).first()
-        links = following
-        if settled:
+        links = stored(hung.select("x.*").where("a <> b").distinct())
+        before, state = state, links.agg(F.count("*"), F.sum(F.hash("a", "b"))).first()
+        if state == before:
             break
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b")).distinct()

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.components import components, stored
+from ledgerloom.llm.components import components, smallest, stored, with_smallest
 from ledgerloom.llm.hashes import mixed, shingles, slices, word_hashes
 from ledgerloom.llm.words import documents, with_ids
 
@@ -200,8 +200,9 @@ def similar_documents(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFra
 
     # Chain the sets that share a key.
     keys = rows.select("set_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    chains = keys.join(shared, "key").where("set_id > low").select(F.col("set_id").alias("a"), F.col("low").alias("b"))
+    n_keys = rows.agg(F.sum(F.size("keys"))).first()[0] or 0
+    chains = with_smallest(keys, smallest(keys, "key", "set_id").where("low < high"), "key", n_keys).where("set_id > low").select(
+        F.col("set_id").alias("a"), F.col("low").alias("b"))
     chained = stored(components(chains).select(F.col("node").alias("set_id"), F.col("component").alias("block")).join(sets, "set_id"))
 
     # A large chain is cut into parts; each pair of parts is a block, and so is each part by itself.

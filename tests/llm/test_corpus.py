@@ -141,6 +141,25 @@ def test_components(spark):
     assert got == {**{i: 0 for i in range(61)}, 100: 100, 101: 100, 102: 100}
 
 
+def test_components_with_a_star_and_loose_links(spark):
+    rng = np.random.default_rng(3)
+    links = [(5, int(x)) for x in rng.permutation(np.arange(1000, 6000))] + [tuple(map(int, x)) for x in rng.integers(10_000, 16_000, (2500, 2))]
+    low = {x: x for link in links for x in link}
+
+    def root(x):
+        while low[x] != x:
+            x = low[x]
+        return x
+
+    for a, b in links:
+        a, b = sorted((root(a), root(b)))
+        low[b] = a
+    got = components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(got) == len({r.node for r in got})
+    alone = {a for a, b in links if a == b} - {x for a, b in links if a != b for x in (a, b)}
+    assert {r.node: r.component for r in got} == {x: root(x) for x in low if x not in alone}
+
+
 def test_water_fill():
     assert np.allclose(water_fill(90, [3, 1, 2], [20, 100, 100]), [20, 70 / 3, 140 / 3])
     assert np.allclose(water_fill(900, [3, 1, 2], [20, 100, 0]), [20, 100, 0])
