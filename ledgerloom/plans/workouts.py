@@ -25,7 +25,7 @@ def open_applications(lossmit_apps: DataFrame, as_of: Column) -> DataFrame:
 
 
 def active_plans(repayment_plans: DataFrame) -> DataFrame:
-    return repayment_plans.where(eq_blind("plan_status", "Active")).select("account", "plan_id")
+    return repayment_plans.where(eq_blind("plan_status", "Active")).select("account", "plan_id", "begin_date")
 
 
 def scheduled_sales(property_sales: DataFrame) -> DataFrame:
