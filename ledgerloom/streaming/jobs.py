@@ -20,15 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.events import next_on_or_after
-from ledgerloom.plans.common import REVERSAL_CODES, payment_amount
+from ledgerloom.plans.common import PROMISE_CODES, REVERSAL_CODES, payment_amount
 from ledgerloom.plans.complaints import bucket_rows
 from ledgerloom.sources.sinks import merge, upsert
 from ledgerloom.sources.stored import StoredTable, read_stored
 from ledgerloom.sources.tables import SCHEMAS
 
-# Call outcomes that record a promise to pay.
-PROMISE_CODES = ("PROMISE_TO_PAY", "PROMISE_PAY_ACH", "Phonepay with IPA and Promise")
-
 
 def read_arrivals(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream the Parquet files of ``table`` arriving in ``source_dir``
