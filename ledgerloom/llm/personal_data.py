@@ -153,6 +153,7 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """What every document holds of emails, IP addresses, payment cards and phone numbers."""
     names = F.array(*map(F.lit, KINDS))
     written = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"].cast("string"), x["end"].cast("string"))), ",")
-    counts = [F.size(F.filter("base", lambda x, i=i: x["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    of_kind = lambda i: F.size(F.filter("base", lambda x: x["kind"] == i)).cast("long")
+    counts = [of_kind(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
     return find_personal_data(documents(spark, base_dir).select("doc_id", "text")).select(
         "doc_id", *counts, F.sha2(written(F.col("base")).cast("binary"), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))

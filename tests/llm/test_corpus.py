@@ -220,6 +220,14 @@ def test_personal_data(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_personal_data_counts_every_kind(spark, tmp_path):
+    # Made-up identifiers; the card number is a public test number.
+    rows = [(0, "a@b.example c@d.example and 1.2.3.4"), (1, "4111 1111 1111 1111"), (2, "+1 555 010 0199 or 1.2.3.4, +1 555 010 0198"), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = personal_data.personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in got] == [(2, 1, 0, 0), (0, 0, 1, 0), (0, 1, 0, 2), (0, 0, 0, 0)]
+
+
 def test_numbers_in_groups_follow_trusted_cues(spark):
     # Made-up numbers.
     spaced = ["555 010 7777", "(555) 010-7777", "5550 1077 7712 3456", "555.010 7777", "(555)010 7777"]
