@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from ledgerloom.llm.components import components, stored
 from ledgerloom.llm.hashes import mixed, shingles, slices, word_hashes
@@ -185,6 +186,12 @@ def multiply(batches: Iterator[pa.RecordBatch], bounds: Bounds) -> Iterator[pa.R
     yield batch_of(found + links(rows))
 
 
+def chained_sets(keys: DataFrame) -> DataFrame:
+    """Links a and b of every set with the smallest one that shares a key; the many keys are shuffled only once."""
+    low = F.min("set_id").over(Window.partitionBy("key"))
+    return keys.select(F.col("set_id").alias("a"), low.alias("b")).where("a > b")
+
+
 def similar_documents(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     """doc_id, n_shingles, component_id and n_links of every row of ``docs`` (doc_id and text).
 
@@ -198,10 +205,7 @@ def similar_documents(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFra
     sets = rows.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size"))
 
-    # Chain the sets that share a key.
-    keys = rows.select("set_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    chains = keys.join(shared, "key").where("set_id > low").select(F.col("set_id").alias("a"), F.col("low").alias("b"))
+    chains = chained_sets(rows.select("set_id", F.explode("keys").alias("key")))
     chained = stored(components(chains).select(F.col("node").alias("set_id"), F.col("component").alias("block")).join(sets, "set_id"))
 
     # A large chain is cut into parts; each pair of parts is a block, and so is each part by itself.

@@ -209,6 +209,13 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     assert got.predicted[got.toxic == 1].mean() > 0.75 and got.predicted[got.toxic == 0].mean() < 0.05
 
 
+def test_keys_of_near_copies_are_shuffled_once(spark):
+    chains = ngram_join.chained_sets(spark.createDataFrame([(5, 1), (3, 1), (4, 1), (3, 2), (9, 2), (7, 3), (7, 3)], "set_id long, key long"))
+    assert sorted(map(tuple, chains.collect())) == [(4, 3), (5, 3), (9, 3)]
+    assert chains._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert chains._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+
+
 def test_personal_data(spark, empty):
     # Made-up identifiers; the card number is a public test number.
     rows = [(0, "mail a.b@c.example.com, 1.2.3.4 and 1.2.3.999"), (1, "card 4111 1111-1111 1111 or 4111111111111112"), (2, "+1 (555) 010-0199"), (3, None), (4, "7" * 50_000)]
