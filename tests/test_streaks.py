@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from ledgerloom.operators import panel
 from ledgerloom.plans import streaks
 from tests.oracle import assert_same
 
@@ -21,3 +22,10 @@ CASES = [
 def test_matches_oracle(spark, data_root, sf, fn, sql):
     base = os.path.join(data_root, sf)
     assert_same(fn(spark, base), sql, base)
+
+
+def test_longer_panels_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(panel, "TASK_ROWS", 50)
+    rows = spark.range(1000).selectExpr("id % 500 as account", "date'2025-01-31' as run_date")
+    got = panel.distinct_panel(rows)
+    assert got.count() == 500 and got.rdd.getNumPartitions() == 20
