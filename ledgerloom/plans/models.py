@@ -104,11 +104,11 @@ def cure_propensity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     current a month later, from a model trained on every earlier month
     pair."""
     t = Tables(spark, base_dir)
-    feats = cure_features(t).cache()
-    f = feats.withColumn("_last", feats.agg(F.max("run_date")).scalar())
-    train = _delinquent_open(f).where(F.col("next_present") & (F.col("run_date") <= add_month_ends("_last", -1)))
+    feats = _delinquent_open(cure_features(t)).cache()
+    f = feats.withColumn("_last", t.loan_month.agg(F.max("run_date")).scalar())
+    train = f.where(F.col("next_present") & (F.col("run_date") <= add_month_ends("_last", -1)))
     model = _gbt(CURE_FEATURES).fit(train)
-    score_rows = _delinquent_open(f.where(F.col("run_date") == F.col("_last")))
+    score_rows = f.where(F.col("run_date") == F.col("_last"))
     return _score(model, score_rows).select("account", "score")
 
 
