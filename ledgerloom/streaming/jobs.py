@@ -109,24 +109,24 @@ def _paths(target: str) -> tuple[str, str]:
     return os.path.join(target, "result"), os.path.join(target, "_checkpoint")
 
 
-def run_call_counts(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
+def run_call_counts(spark: SparkSession, source_dir: str, target: str, files_per_trigger: int = 1) -> DataFrame:
     out, ck = _paths(target)
-    run_upserts(call_counts(read_arrivals(spark, source_dir, "call_log")), out, ck, ["call_date", "call_type"],
+    run_upserts(call_counts(read_arrivals(spark, source_dir, "call_log", files_per_trigger)), out, ck, ["call_date", "call_type"],
                 "call_date")
     return read_stored(spark, out).select("call_date", "call_type", "calls", "attempts", "contacts", "rpcs",
                                           "unmatched")
 
 
-def run_payment_totals(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
+def run_payment_totals(spark: SparkSession, source_dir: str, target: str, files_per_trigger: int = 1) -> DataFrame:
     out, ck = _paths(target)
-    run_upserts(payment_totals(read_arrivals(spark, source_dir, "loan_transactions")), out, ck,
+    run_upserts(payment_totals(read_arrivals(spark, source_dir, "loan_transactions", files_per_trigger)), out, ck,
                 ["account", "report_month"], "report_month")
     return read_stored(spark, out).select("account", "report_month", "paid", "reversed", "late_fees", "rows")
 
 
-def run_agent_effort(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
+def run_agent_effort(spark: SparkSession, source_dir: str, target: str, files_per_trigger: int = 1) -> DataFrame:
     out, ck = _paths(target)
-    s = agent_effort(read_arrivals(spark, source_dir, "call_log")).withColumn("_day", F.to_date("hour"))
+    s = agent_effort(read_arrivals(spark, source_dir, "call_log", files_per_trigger)).withColumn("_day", F.to_date("hour"))
     run_upserts(s, out, ck, ["agent_id", "hour"], "_day")
     return read_stored(spark, out).select("agent_id", F.col("hour").cast("timestamp_ntz"), "calls", "dials",
                                           "contacts", "rpcs", "talk_seconds")
@@ -136,7 +136,8 @@ def _account_bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("account"), F.lit(buckets)).cast("int")
 
 
-def run_repeat_complaints(spark: SparkSession, source_dir: str, target: str, buckets: int = 16) -> DataFrame:
+def run_repeat_complaints(spark: SparkSession, source_dir: str, target: str, buckets: int = 16,
+                          files_per_trigger: int = 1) -> DataFrame:
     """Repeat-complaint buckets kept current as complaint forms arrive.
 
     Every micro-batch is merged into a complaint history table (hash-bucketed
@@ -160,7 +161,7 @@ def run_repeat_complaints(spark: SparkSession, source_dir: str, target: str, buc
         finally:
             new.unpersist()
 
-    q = (read_arrivals(spark, source_dir, "complaints").writeStream.foreachBatch(step)
+    q = (read_arrivals(spark, source_dir, "complaints", files_per_trigger).writeStream.foreachBatch(step)
          .option("checkpointLocation", ck).trigger(availableNow=True).start())
     q.awaitTermination()
     return read_stored(spark, out).select("form_id", F.col("received_ts").cast("timestamp_ntz"), "account",
@@ -191,7 +192,8 @@ def broken_promises(promises: DataFrame, payments: DataFrame, days: int = 7) ->
 
 
 def run_promise_followup(spark: SparkSession, calls_dir: str, payments_dir: str, target: str,
-                         promise_codes: Sequence[str] = PROMISE_CODES, days: int = 7) -> DataFrame:
+                         promise_codes: Sequence[str] = PROMISE_CODES, days: int = 7,
+                         files_per_trigger: int = 1) -> DataFrame:
     """Maintain promise and payment tables from their two streams, then list
     the promises not followed by a payment within ``days`` days."""
     prom_path, pay_path = os.path.join(target, "promises"), os.path.join(target, "payments")
@@ -206,9 +208,9 @@ def run_promise_followup(spark: SparkSession, calls_dir: str, payments_dir: str,
         b = b.where(~F.col("tran_code").isin(*REVERSAL_CODES) & (F.col("activity_total") > 0))
         return b.select("account", "report_date")
 
-    _append_stream(spark, read_arrivals(spark, calls_dir, "call_log"), prom_path,
+    _append_stream(spark, read_arrivals(spark, calls_dir, "call_log", files_per_trigger), prom_path,
                    os.path.join(target, "_ck_calls"), "call_date", promises)
-    _append_stream(spark, read_arrivals(spark, payments_dir, "loan_transactions"), pay_path,
+    _append_stream(spark, read_arrivals(spark, payments_dir, "loan_transactions", files_per_trigger), pay_path,
                    os.path.join(target, "_ck_payments"), "report_date", payments)
     prom, pay = read_stored(spark, prom_path), read_stored(spark, pay_path)
     if prom is None:
