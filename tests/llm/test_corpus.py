@@ -3,16 +3,18 @@
 import os
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import (cross_entropy, decontamination, mixture, ngram_join, personal_data, quality_ledger, shards, token_counts, toxicity,
+from ledgerloom.llm import (cross_entropy, decontamination, hashes, mixture, ngram_join, personal_data, quality_ledger, shards, token_counts, toxicity,
                             warc_derivatives)
 from ledgerloom.llm.components import components
 from ledgerloom.llm.waterfill import water_fill
@@ -202,6 +204,24 @@ def test_scores_count_every_word_and_pair(spark, monkeypatch):
             assert np.isclose(got[i][name], loss), (i, name)
 
 
+def test_counting_and_scoring_need_little_memory(monkeypatch):
+    monkeypatch.setattr(hashes, "SLICE_BYTES", 1 << 16)
+    rng = np.random.default_rng(5)
+    texts = [" ".join(map(str, rng.integers(0, 100_000, 2000))) for _ in range(300)]
+    rows = pa.table({"doc_id": range(300), "text": texts, "is_target": [i % 3 == 0 for i in range(300)], "chunk": [0] * 300})
+
+    def measured(step, *args):
+        tracemalloc.start()
+        try:
+            return step(*args), tracemalloc.get_traced_memory()[1] / sum(map(len, texts))
+        finally:
+            tracemalloc.stop()
+
+    counts, counting = measured(cross_entropy.count_chunk, rows, 3)
+    scores, scoring = measured(cross_entropy.score_chunk, rows, pa.concat_tables([cross_entropy.add_chunks(counts.slice(i, 1)) for i in range(3)]))
+    assert len(scores) == 300 and counting < 12 and scoring < 10, (counting, scoring)
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     got = toxicity.toxic_documents(spark, base).join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id").where("held_out").toPandas()
