@@ -26,6 +26,8 @@ from ledgerloom.sources.sinks import merge, upsert
 from ledgerloom.sources.stored import StoredTable, read_stored
 from ledgerloom.sources.tables import SCHEMAS
 
+TASK_ROWS = 250_000  # promises and payments that one task sorts
+
 
 def read_arrivals(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream the Parquet files of ``table`` arriving in ``source_dir``
@@ -184,9 +186,15 @@ def broken_promises(promises: DataFrame, payments: DataFrame, days: int = 7) ->
     """Promises with no qualifying payment posted from the call date to
     ``days`` days after it.  Each promise reads the account's earliest
     payment on or after its call date from one date-ordered stream per
-    account, so promises and payments are never paired."""
-    p = payments.select("account", "report_date").distinct()
-    nxt = next_on_or_after(promises, p, ["account"], "call_date", "report_date", "_next_payment")
+    account, so promises and payments are never paired.  A payment that is
+    there twice changes nothing.
+
+    The rows are counted to set the number of tasks: they compress so well
+    that tasks chosen by compressed size sort many millions of them."""
+    p = payments.select("account", "report_date")
+    parts = -(-(promises.count() + p.count()) // TASK_ROWS)
+    parts = max(promises.sparkSession.sparkContext.defaultParallelism, parts) if parts > 1 else None
+    nxt = next_on_or_after(promises, p, ["account"], "call_date", "report_date", "_next_payment", parts=parts)
     broken = F.col("_next_payment").isNull() | (F.col("_next_payment") > F.date_add("call_date", days))
     return nxt.where(broken).drop("_next_payment")
 

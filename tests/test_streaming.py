@@ -53,3 +53,13 @@ def test_promise_followup(spark, data_root, sf):
                           fallback_col="report_date")
     out = J.run_promise_followup(spark, calls, pays, os.path.join(_dir(), "out"))
     assert_same(out, J.STREAM_PROMISE_FOLLOWUP_SQL, base)
+
+
+def test_promise_followup_deals_long_tables_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(J, "TASK_ROWS", 10, raising=False)
+    # Made-up accounts: every third has no payment, others pay i days after the call, and each payment is there twice.
+    promises = spark.sql("select id as account, timestamp_ntz'2025-01-01 09:00:00' as call_start, date'2025-01-01' as call_date, 'a' as agent_id from range(200)")
+    payments = spark.sql("select id as account, date_add(date'2025-01-01', cast(id % 20 as int)) as report_date from range(200) where id % 3 > 0")
+    got = J.broken_promises(promises, payments.union(payments))
+    assert sorted(r.account for r in got.collect()) == [i for i in range(200) if i % 3 == 0 or i % 20 > 7]
+    assert got.rdd.getNumPartitions() >= 200 // 10
