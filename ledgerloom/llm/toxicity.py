@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import pandas as pd
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +31,22 @@ def windows(text: str | None) -> set[bytes]:
     return {b" " + word + b" " for word in fold(text)} if text else set()
 
 
-class Distance:
-    """Compressed lengths of windows under the two dictionaries."""
+class Distance(dict[bytes, int]):
+    """Compressed lengths of windows under the two dictionaries.
+
+    By window, a number for the pair of lengths: that with the toxic
+    dictionary, and how much longer the other is, within limits. To be
+    broadcast: indexing the dictionaries takes seconds, so a worker does it
+    once and keeps them, with the lengths it knows, from task to task.
+    """
 
     def __init__(self, ordinary: list[bytes], toxic: list[bytes]):
-        self.by = [self.compressor(x) for x in (ordinary, toxic)]
-        self.known: dict[bytes, int] = {}
+        super().__init__()
+        self.content = ordinary, toxic
+
+    @cached_property
+    def by(self) -> list[zstandard.ZstdCompressor]:
+        return [self.compressor(x) for x in self.content]
 
     @staticmethod
     def compressor(content: list[bytes]) -> zstandard.ZstdCompressor:
@@ -46,14 +58,15 @@ class Distance:
         made = zstandard.ZstdCompressionDict(b"".join(content) or b" " * 8, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         return zstandard.ZstdCompressor(dict_data=made, compression_params=how)
 
-    def pair(self, window: bytes) -> int:
-        """A number for the pair of lengths: that with the toxic dictionary, and how much longer the other is, within limits."""
-        if window not in self.known:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            ordinary, toxic = (len(x.compress(window * 4)) for x in self.by)  # once alone would be stored as it is
-            self.known[window] = 16 * min(toxic, 30) + max(-6, min(6, ordinary - toxic))
-        return self.known[window]
+    def __missing__(self, window: bytes) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ordinary, toxic = (len(x.compress(window * 4)) for x in self.by)  # once alone would be stored as it is
+        self[window] = pair = 16 * min(toxic, 30) + max(-6, min(6, ordinary - toxic))
+        return pair
+
+    def pairs(self, text: str | None) -> set[int]:
+        return set(map(self.__getitem__, windows(text)))
 
 
 def labelled_windows(rows: DataFrame) -> tuple[list[bytes], list[bytes]]:
@@ -70,9 +83,13 @@ def labelled_windows(rows: DataFrame) -> tuple[list[bytes], list[bytes]]:
     counts = rows.mapInPandas(each, "window binary, ordinary long, toxic long").groupBy("window").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
     # Well above what chance would give, and at least five times as frequent as in ordinary documents.
     sure = (F.col("toxic") - 2 * F.sqrt("toxic")) / n.get(1, 1) > 5 * (F.col("ordinary") + 0.5) / n.get(0, 1)
-    return tuple([bytes(row[0]) for row in x.collect()][::-1] for x in (
-        counts.where("ordinary > 1").orderBy(F.desc("ordinary"), "window").select("window"),
-        counts.where(sure).orderBy(F.desc("toxic"), "window").select("window")))
+    # Both lists in one result, so that the texts are read once.
+    entry = lambda toxic, n: F.struct(F.lit(toxic).alias("toxic"), F.col(n).alias("n"), "window")
+    chosen = counts.select(F.inline(F.array_compact(F.array(F.when(F.col("ordinary") > 1, entry(False, "ordinary")), F.when(sure, entry(True, "toxic"))))))
+    found = ([], [])
+    for toxic, window in chosen.orderBy("n", F.desc("window")).select("toxic", "window").collect():
+        found[toxic].append(bytes(window))
+    return found
 
 
 def calibrate(toxic: list[int], pairs: list[list[int]]) -> tuple[dict[int, tuple[float, float]], float]:
@@ -85,23 +102,22 @@ def calibrate(toxic: list[int], pairs: list[list[int]]) -> tuple[dict[int, tuple
     return {x: (rank[x], top.get(x, prior)) for x in rank}, prior
 
 
-def fit(labelled: DataFrame) -> tuple[list[bytes], list[bytes], dict[int, tuple[float, float]], float]:
-    """The two dictionaries and their calibration.
+def fit(labelled: DataFrame) -> tuple[Broadcast[Distance], dict[int, tuple[float, float]], float]:
+    """The two dictionaries, broadcast, and their calibration.
 
     ``labelled`` has doc_id, text and toxic (0 or 1), at most some ten
     thousand rows. Two thirds of them make the dictionaries, the others
     calibrate them.
     """
     fitting = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(3)) > 0
-    content = labelled_windows(labelled.where(fitting).select("text", "toxic"))
+    distance = labelled.sparkSession.sparkContext.broadcast(Distance(*labelled_windows(labelled.where(fitting).select("text", "toxic"))))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        distance = Distance(*content)
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "pairs": [sorted({distance.pair(x) for x in windows(text)}) for text in batch["text"]]})
+            yield pd.DataFrame({"toxic": batch["toxic"], "pairs": [sorted(distance.value.pairs(text)) for text in batch["text"]]})
 
     seen = labelled.where(~fitting).select("text", "toxic").mapInPandas(measure, "toxic int, pairs array<int>").collect()
-    return *content, *calibrate([x.toxic for x in seen], [x.pairs for x in seen])
+    return distance, *calibrate([x.toxic for x in seen], [x.pairs for x in seen])
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text") -> DataFrame:
@@ -109,15 +125,13 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text") ->
 
     A text without words gets the share of toxic documents.
     """
-    *content, says, prior = fit(labelled)
-    shared = docs.sparkSession.sparkContext.broadcast((content, says))
+    distance, says, prior = fit(labelled)
+    nothing = (0.0, prior)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        content, says = shared.value
-        distance, nothing = Distance(*content), (0.0, prior)
         for texts in batches:
-            yield pd.Series([max((says.get(distance.pair(x), nothing) for x in windows(text)), default=nothing)[1] for text in texts], dtype=float)
+            yield pd.Series([max((says.get(x, nothing) for x in distance.value.pairs(text)), default=nothing)[1] for text in texts], dtype=float)
 
     return docs.withColumn("score", score(F.col(text)))
 

@@ -229,6 +229,33 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     assert got.predicted[got.toxic == 1].mean() > 0.75 and got.predicted[got.toxic == 0].mean() < 0.05
 
 
+def test_workers_keep_the_toxicity_dictionaries_between_tasks(spark):
+    shared = spark.sparkContext.broadcast(toxicity.Distance([b" calm "], [b" vile "]))
+
+    def look(batches):
+        for _ in batches:
+            built = "by" in vars(shared.value)
+            yield pa.RecordBatch.from_pylist([{"worker": os.getpid(), "built": built, "pairs": sorted(shared.value.pairs("Vile, calm"))}])
+
+    got = spark.range(0, 40, 1, 40).mapInArrow(look, "worker long, built boolean, pairs array<long>").collect()
+    assert len(got) == 40 and sum(not r.built for r in got) == len({r.worker for r in got}) < 40
+    assert len({tuple(r.pairs) for r in got}) == 1
+
+
+def test_labelled_texts_are_read_once_for_both_dictionaries(spark):
+    texts = [("calm sea", 0), ("calm sky", 0), ("sky sea calm", 0)] * 4 + [("vile calm", 1)] * 30
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    rows = spark.createDataFrame(texts, "text string, toxic int").withColumn("text", counted("text"))
+    assert toxicity.labelled_windows(rows) == ([b" sky ", b" sea ", b" calm "], [b" vile "])
+    assert read.value == len(texts)
+
+
 def test_keys_of_near_copies_are_shuffled_once(spark):
     chains = ngram_join.chained_sets(spark.createDataFrame([(5, 1), (3, 1), (4, 1), (3, 2), (9, 2), (7, 3), (7, 3)], "set_id long, key long"))
     assert sorted(map(tuple, chains.collect())) == [(4, 3), (5, 3), (9, 3)]
