point_in_time_features: events travel as daily sums, the panel once

Symptom: the feature table shuffled nearly three times the size of its tables.
Evidence: on 0.09 GB it wrote 259 MB: 140 MB of whole calls and payments to tell repeats, 78 MB because each event was spread over its month ends before it was sent to its account, and 23 MB for a second shuffle of the panel, for the join.
Fix: calls and payments are dealt by account and day and added up there. The sums go to the tasks that hold the account's months, and only there to the month ends that see them. Panel and sums are stacked and grouped instead of joined, so they need no further shuffle. Partitions are set by the number of rows.
Effect: at 1 GB of input CPU 929 -> 810 s, shuffle 2.92 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 805 -> 283 MB; at 6 GB of input CPU 3742 -> 3246 s, shuffle 20.19 -> 13.67 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 4.54 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 1074 -> 570 MB; with hot keys, at 1 GB of input CPU 849 -> 845 s, shuffle 2.81 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 805 -> 287 MB.

@@ -26,7 +26,17 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def distinct_panel(df: DataFrame, key: str = "account", month: str = "run_date") -> DataFrame:
+def deal_by(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Hash-partition ``df`` by ``keys``, so that ``rows`` rows make tasks of about ``TASK_ROWS``.
+
+    Tables dealt by the same key and ``rows`` lie alike: stacked and grouped by
+    that key, or by it and more columns, they aren't shuffled again.
+    """
+    parts = -(-rows // TASK_ROWS)
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, parts), *keys) if parts > 1 else df.repartition(*keys)
+
+
+def distinct_panel(df: DataFrame, key: str = "account", month: str = "run_date", rows: int | None = None) -> DataFrame:
     """Collapse exact repeated panel rows to one per (key, month).
 
     The panel is hash-partitioned by ``key`` first, so the de-duplication and
@@ -35,11 +45,10 @@ def distinct_panel(df: DataFrame, key: str = "account", month: str = "run_date")
 
     The rows are counted to set the number of partitions.  Panels compress so
     well that partitions chosen by their shuffled size need many times that
-    size in memory once several windows sort them.
+    size in memory once several windows sort them.  Where other tables share
+    the panel's tasks, ``rows`` is the count of all (see ``deal_by``).
     """
-    parts = -(-df.count() // TASK_ROWS)
-    df = df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, parts), key) if parts > 1 else df.repartition(key)
-    return df.dropDuplicates([key, month])
+    return deal_by(df, [key], df.count() if rows is None else rows).dropDuplicates([key, month])
 
 
 def with_month_index(df: DataFrame, month: str = "run_date", name: str = "_mi") -> DataFrame:

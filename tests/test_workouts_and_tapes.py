@@ -103,6 +103,26 @@ def test_what_arrives_later_changes_only_the_next_columns(spark, tmp_path):
     assert rows("b", panel + [loan(1, "2023-02-28", mba_payments_due=6)], **later)["2023-01-31"] == (*got["2023-01-31"][:6], 6, 1)
 
 
+def test_features_of_null_accounts_repeats_and_odd_arrivals(spark, tmp_path):
+    form = lambda i, account, date: dict(form_id=i, account=account, received_ts=at(date))
+    late = call(1, "2023-01-05T09:00", loaded_at=at("2023-02-01T00:00"))
+    base = write_tables(
+        spark, tmp_path, loan_month=[loan(1, "2023-01-31"), loan(1, "2023-01-31"), loan(1, "2023-02-28", close_code=2), loan(None, "2023-01-31"), loan(1, run_date=None), loan(2, "2023-01-31", principal_balance=None, mba_payments_due=None)],
+        call_log=[late, late, dict(late, agent_id="a"), call(1, "2023-01-05T09:00", loaded_at=at("2022-12-31T00:00")), call(1, "2023-01-05T09:00", None, 1), call(None, "2023-01-05T09:00"), dict(call(1, "2023-01-06T09:00"), call_date=None), call(3, "2023-01-05T09:00")],
+        loan_transactions=[pay(1, "2023-01-05", 3), pay(1, "2023-01-05", 3), pay(1, "2023-01-05", None, prin_activity=4), pay(None, "2023-01-05", 9)],
+        complaints=[form("f", 1, "2022-12-01T00:00"), form("f", 1, "2023-01-02T00:00"), form("g", 1, "2023-01-02T00:00"), form("g", None, "2023-01-02T00:00")])
+    got = {(r["account"], r["run_date"] and str(r["run_date"])): tuple(r)[2:] for r in features.point_in_time_features(spark, base).collect()}
+    assert got.pop((1, "2023-01-31")) == (100, 2, 2, 1, 1, 7, 2, 2, 2)
+    assert got.pop((2, "2023-01-31")) == (None, None, None, 0, 0, 0, 0, None, None)
+    assert {k: v[3:7] for k, v in got.items()} == {(None, "2023-01-31"): (0, 0, 0, 0), (1, None): (0, 0, 0, 0)}
+
+
+def test_features_shuffle_the_panel_and_the_daily_sums_once(spark, data_root):
+    plan = features.point_in_time_features(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    # By account: panel, daily sums and complaint counts; by account and day: calls and payments. Only complaints need more.
+    assert plan.count("REPARTITION_BY") == 5 and plan.count("ENSURE_REQUIREMENTS") == 3 and "Join" not in plan
+
+
 def test_sales_that_an_agreement_may_stop(spark, tmp_path):
     sale = lambda i, account, date, status="Scheduled": dict(sale_id=i, account=account, entered_date=day("2023-11-01"), sale_date=date and day(date), sale_status=status)
     app = lambda number, account, deal, flag, date="2023-12-01": dict(account=account, application_id=number, deal_id=deal, status_date=day(date), active_flag=flag)
