@@ -71,6 +71,11 @@ class StoredTable:
         """The stored rows of all partitions that ``rows`` belong to."""
         return self.read([r["part"] for r in rows.select(part_of(self.by).alias("part")).distinct().collect()])
 
+    def named(self, rows: DataFrame, level: bool) -> DataFrame:
+        """``rows`` dealt by partition, with its name ``_part``: added last, so that the shuffle doesn't carry it with every row."""
+        dealt = rows.hint("rebalance", F.col(self.by)) if level else rows.repartition(F.col(self.by))
+        return dealt.withColumn("_part", part_of(self.by))
+
     def replace(self, rows: DataFrame, level: bool = True, tidy: bool = False, whole: bool = False) -> None:
         """Store ``rows`` in place of the partitions they belong to; other partitions stay, unless ``rows`` are the ``whole`` table.
 
@@ -81,9 +86,7 @@ class StoredTable:
         before = {} if whole else (self.version() or {}).get("folders", {})
         number = int((self._names("_versions") or ["0"])[-1]) + 1
         folder = f"data-{uuid.uuid4().hex}"
-        named = rows.withColumn("_part", part_of(self.by))
-        named = named.hint("rebalance", F.col("_part")) if level else named.repartition(F.col("_part"))
-        named.write.partitionBy("_part").parquet(f"{self.path}/{folder}")
+        self.named(rows, level).write.partitionBy("_part").parquet(f"{self.path}/{folder}")
         new = {x.removeprefix("_part="): folder for x in self._names(folder) if x.startswith("_part=")}
         schema = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema])
         self._point(number, {"schema": schema.jsonValue(), "folders": before | new})

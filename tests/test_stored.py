@@ -137,3 +137,14 @@ def test_the_stored_roll_rate_report_lies_by_run_date(spark, data_root, tmp_path
     stored = StoredTable(spark, f"{tmp_path}/report_month=2023-12-31", "run_date")
     assert sorted(stored.version()["folders"]) == ["2023-10-31", "2023-11-30", "2023-12-31"]
     assert rows_of(got) == rows_of(streaks.roll_rate_report(spark, base, months=3))
+
+
+@pytest.mark.parametrize("level", [True, False])
+def test_partitions_are_named_after_the_shuffle(spark, tmp_path, level):
+    rows = spark.createDataFrame([(1, dt.date(2024, 1, 31)), (2, dt.date(2024, 2, 29)), (3, None), (4, None), (1, dt.date(2024, 1, 31))], "id int, month date")
+    table = StoredTable(spark, str(tmp_path / "t"), "month")
+    named, shuffled = table.named(rows, level)._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)
+    assert "_part" in named and "_part" not in shuffled
+    table.replace(rows, level=level)
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+    assert set(table.version()["folders"]) == {"2024-01-31", "2024-02-29", "none"}
